@@ -230,30 +230,36 @@ WHERE rn = 1
 """
 
 
-def typed_users(lines: DataFrame) -> DataFrame:
-    """User feed lines as User rows: '' text becomes null, created_at to UTC."""
+def typed_users(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """User feed lines as User rows: '' text becomes null, created_at to UTC.
+
+    ``keep`` names extra columns to pass through unchanged.
+    """
     return lines.select(
         "user_id",
         empty_to_null("username").alias("username"),
         empty_to_null("email").alias("email"),
         iso_timestamp("created_at").alias("created_at"),
+        *keep,
     )
 
 
-def typed_products(lines: DataFrame) -> DataFrame:
+def typed_products(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return lines.select(
         "product_id",
         empty_to_null("category").alias("category"),
         finite_number("price").alias("price"),
         iso_timestamp("created_at").alias("created_at"),
+        *keep,
     )
 
 
-def typed_edges(lines: DataFrame) -> DataFrame:
+def typed_edges(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return lines.select(
         "user_id", "product_id", "txn_id",
         finite_number("amount").alias("amount"),
         iso_timestamp("txn_timestamp").alias("txn_timestamp"),
+        *keep,
     )
 
 
