@@ -11,7 +11,7 @@ few rounds.
   of Kiveris et al., "Connected Components in MapReduce and Beyond"
   (SoCC 2014), which converge in O(log^2 n) rounds whatever the diameter.
 * Hop distances expand a frontier one hop per round.
-* PageRank is the power iteration with uniform teleport and dangling mass.
+* PageRank solves the teleport equation by Chebyshev semi-iteration.
 * Communities use synchronous weighted label propagation.
 """
 
@@ -94,41 +94,66 @@ def weighted_adjacency(edges: DataFrame) -> DataFrame:
     return fwd.unionByName(back).groupBy("src", "dst").agg(F.sum("w").alias("w"))
 
 
-def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-             max_iter: int = 200, checkpoint_every: int = 5) -> DataFrame:
+def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
+             max_iter: int = 300, check_every: int = 3) -> DataFrame:
     """(key, rank) over the undirected weighted multigraph; ranks sum to 1.
 
     rank(v) = (1-d)/N + d * (sum over neighbours u of rank(u) w(u,v)/W(u) + D/N),
-    where D is the rank held by vertices without edges. Iterates until the
-    largest relative change of any rank is below ``tol``.
+    where D is the rank held by the n0 vertices without edges. Such a vertex
+    receives nothing from neighbours, so all of them share the rank
+    x = ((1-d)/N) / (1 - d n0/N) at the fixed point, and D = n0 x. The other
+    ranks solve r = b + M r with b = (1-d)/N + d D/N and M = d P', where P is
+    the random walk of an undirected graph: its eigenvalues are real and lie
+    in [-d, d]. Chebyshev semi-iteration (Golub and Varga, 1961) then
+    converges at about d / (1 + sqrt(1 - d^2)) per step, 0.56 for d = 0.85,
+    instead of d for the plain power iteration, which matters on a bipartite
+    graph whose slowest mode is at -d. Each step is one join with the edge
+    table and one aggregation; iterates are checkpointed, so plans stay flat.
     """
     spark = vertices.sparkSession
     checkpoint_root(spark)
     adj = weighted_adjacency(edges)
     out_w = adj.groupBy("src").agg(F.sum("w").alias("total_w"))
     norm = adj.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p"))
-    norm = norm.repartition("src").checkpoint()
+    # Hash-partitioned once by source and kept, so no step moves the edges again.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    norm = norm.repartition(parts, "src").persist()
     keys = vertices.select("key").distinct()
+    linked = out_w.select(F.col("src").alias("key"))
     n = keys.count()
-    r = keys.join(out_w.select(F.col("src").alias("key"), F.lit(False).alias("_has")), "key", "left").select(
-        "key", F.col("_has").isNull().alias("dangling"), F.lit(1.0 / n).alias("rank")
-    ).checkpoint()
+    n_linked = keys.join(linked, "key", "left_semi").count()
+    n0 = n - n_linked
+    x = ((1 - damping) / n) / (1 - damping * n0 / n)
+    base = (1 - damping) / n + damping * n0 * x / n
+    isolated = keys.join(linked, "key", "left_anti").select("key", F.lit(x).alias("rank"))
+    if n_linked == 0:
+        return isolated
+
+    def step(cur: DataFrame) -> DataFrame:
+        """b + M cur; the edge table stays put and only ranks move to it."""
+        ranks = cur.select(F.col("key").alias("src"), "rank").hint("shuffle_hash")
+        contrib = norm.join(ranks, "src").groupBy(F.col("dst").alias("key")).agg(
+            F.sum(F.col("rank") * F.col("p")).alias("c"))
+        return contrib.select("key", (F.lit(base) + F.lit(damping) * F.col("c")).alias("rank"))
+
+    start = (1 - n0 * x) / n_linked
+    prev = keys.join(linked, "key", "left_semi").select("key", F.lit(start).alias("rank")).checkpoint()
+    cur = step(prev).checkpoint()
+    rho2 = damping * damping
+    omega = 1.0 / (1.0 - rho2 / 2.0)
     for i in range(max_iter):
-        dangling_mass = r.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-        contrib = norm.join(r.select(F.col("key").alias("src"), "rank"), "src").groupBy(
-            F.col("dst").alias("key")).agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        new = r.withColumnRenamed("rank", "old").join(contrib, "key", "left").select(
-            "key", "dangling", "old",
-            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n)))
-            .alias("rank"),
-        )
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist()
-        change = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0]
-        r.unpersist()
-        r = new.drop("old")
-        if change is not None and change < tol:
-            break
-    return r.select("key", "rank")
+        y = step(cur).withColumnRenamed("rank", "y")
+        nxt = y.join(prev.withColumnRenamed("rank", "p0"), "key").select(
+            "key", (F.lit(omega) * (F.col("y") - F.col("p0")) + F.col("p0")).alias("rank")).checkpoint()
+        omega = 1.0 / (1.0 - rho2 * omega / 4.0)
+        prev, cur = cur, nxt
+        if (i + 1) % check_every == 0:
+            change = cur.join(prev.withColumnRenamed("rank", "old"), "key").agg(
+                F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0]
+            if change is not None and change < tol:
+                break
+    norm.unpersist()
+    return cur.unionByName(isolated)
 
 
 def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 10) -> DataFrame:
