@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from tablegraph.functions.coerce import empty_to_null, finite_number, is_empty, is_finite_number, iso_timestamp
 from tablegraph.operators.dedup import last_per_key
 from tablegraph.operators.merge import multiset_diff_counts, upsert, upsert_outcomes
-from tablegraph.plans.commerce import EDGE_COLUMNS, Sources, edge_table, loaded_edges
-from tablegraph.session import read_table, use_utc
+from tablegraph.operators.endpoints import dangling_edges
+from tablegraph.plans.commerce import EDGE_COLUMNS, PRODUCT, TRANSACTION, USER, Sources, edge_table, loaded_edges
+from tablegraph.plans.store import GraphStore
+from tablegraph.session import read_table, use_utc, work_dir
 
 FILE_ORDER = ["received_at", "file_name", "line_no"]
 
@@ -412,23 +414,45 @@ def apply_purchase_feed(edges: DataFrame, lines: DataFrame, users: DataFrame, pr
     return upsert(edges.select(*EDGE_COLUMNS), batch.select(*EDGE_COLUMNS), ["user_id", "product_id", "txn_id"])
 
 
+def _load_users(store: GraphStore, spark: SparkSession, base: str) -> DataFrame:
+    lines = read_table(spark, base, "user_feed")
+    store.write_rejects("user_feed_refused", violation_counts(lines, USER_FEED))
+    return store.write(USER, apply_user_feed(read_table(spark, base, "users"), lines), check=False)
+
+
+def _load_products(store: GraphStore, spark: SparkSession, base: str) -> DataFrame:
+    lines = read_table(spark, base, "product_feed")
+    store.write_rejects("product_feed_refused", violation_counts(lines, PRODUCT_FEED))
+    return store.write(PRODUCT, apply_product_feed(read_table(spark, base, "products"), lines), check=False)
+
+
 def upsert_users_from_feed(spark: SparkSession, base: str) -> DataFrame:
-    """All user files, each all-or-nothing, applied onto users."""
-    return apply_user_feed(read_table(spark, base, "users"), read_table(spark, base, "user_feed"))
+    """All user files, each all-or-nothing, applied onto users; refused files
+    are listed with their violations and the merged table is written."""
+    return _load_users(GraphStore(spark, work_dir(spark, "users-from-feed")), spark, base)
 
 
 def upsert_products_from_feed(spark: SparkSession, base: str) -> DataFrame:
     """All product files, each all-or-nothing, applied onto products."""
-    return apply_product_feed(read_table(spark, base, "products"), read_table(spark, base, "product_feed"))
+    return _load_products(GraphStore(spark, work_dir(spark, "products-from-feed")), spark, base)
 
 
 def upsert_purchases_from_feed(spark: SparkSession, base: str) -> DataFrame:
-    """All purchase files applied onto the edges whose ends exist after the vertex feeds."""
-    users = upsert_users_from_feed(spark, base)
-    products = upsert_products_from_feed(spark, base)
-    start = Sources(users, products, read_table(spark, base, "purchases"))
-    edges = loaded_edges(start)
-    return apply_purchase_feed(edges, read_table(spark, base, "purchase_feed"), users, products)
+    """Vertex feeds first, then all purchase files onto the edges whose ends exist.
+
+    The vertex tables are written and read back before any edge is checked;
+    accepted lines whose user or product is missing are written aside with
+    the reason, and the merged edge table is written.
+    """
+    store = GraphStore(spark, work_dir(spark, "graph-from-feed"))
+    users = _load_users(store, spark, base)
+    products = _load_products(store, spark, base)
+    edges = loaded_edges(Sources(users, products, read_table(spark, base, "purchases")))
+    lines = read_table(spark, base, "purchase_feed")
+    store.write_rejects("purchase_feed_refused", violation_counts(lines, PURCHASE_FEED))
+    accepted = accepted_lines(lines, PURCHASE_FEED)
+    store.write_rejects("Transaction_lines", dangling_edges(accepted, users, products, "user_id", "product_id"))
+    return store.write(TRANSACTION, apply_purchase_feed(edges, lines, users, products), check=False)
 
 
 def _accepted_sql(r: FeedRules) -> str:

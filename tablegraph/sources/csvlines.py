@@ -3,7 +3,7 @@
 Records are rebuilt with Spark expressions: a line continues the previous
 record when the quotes seen so far in the file are unbalanced (a quoted field
 holds a newline). The lines are hash-partitioned once by file; the running
-quote count, the grouping of lines into records and the header join all
+quote count, the grouping of lines into records and the header lookup all
 reuse that partitioning, so the rebuild costs a single shuffle.
 """
 
@@ -45,8 +45,11 @@ def bind_by_name(recs: DataFrame, columns: Sequence[str]) -> DataFrame:
     the record gives ''. Output: file_name, record_no (1-based among data
     records), then ``columns``.
     """
-    header = recs.where(F.col("record_idx") == 1).select("file_name", F.col("fields").alias("_header"))
-    data = recs.where(F.col("record_idx") > 1).join(header, "file_name", "left")
+    # The records are already partitioned by file, so the header travels by a
+    # window over the file's partition rather than by a join.
+    first = F.first(F.when(F.col("record_idx") == 1, F.col("fields")), ignorenulls=True)
+    with_header = recs.withColumn("_header", first.over(Window.partitionBy("file_name")))
+    data = with_header.where(F.col("record_idx") > 1)
     out = [F.col("file_name"), (F.col("record_idx") - 1).cast("int").alias("record_no")]
     for c in columns:
         pos = F.array_position(F.col("_header"), F.lit(c))  # 1-based, 0 if absent
