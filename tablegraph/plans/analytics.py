@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablegraph.functions.coerce import cents, fold_text
+from tablegraph.operators.pairs import shared_baskets
 from tablegraph.plans.commerce import Sources, edge_table, loaded_edges, loaded_edges_with_category
 from tablegraph.plans.graph_jobs import EDGES_SQL, transaction_triplets
 from tablegraph.session import read_table, use_utc
@@ -290,3 +291,24 @@ def sample_edges_by_category(spark: SparkSession, base: str, fraction: float = 0
     h = F.xxhash64(F.lit(seed), "user_id", "product_id", "txn_id")
     u = (h.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).cast("double")) / F.lit(float(2**63))
     return t.where(u < F.lit(fraction)).select("user_id", "product_id", "txn_id", "category", "amount")
+
+
+def co_purchase_pairs(spark: SparkSession, base: str, heavy_degree: int = 1000) -> DataFrame:
+    """Product pairs (a < b as text) with at least two distinct shared buyers.
+
+    Buyers with more than ``heavy_degree`` products are counted through
+    per-product buyer sets instead of listing their product pairs, so the hot
+    user adds to every pair it shares without one task enumerating them.
+    """
+    links = loaded_edges(Sources.read(spark, base)).select("product_id", "user_id")
+    pairs = shared_baskets(links, "product_id", "user_id", min_shared=2, heavy_degree=heavy_degree)
+    return pairs.select(F.col("a").alias("product_a"), F.col("b").alias("product_b"),
+                        F.col("shared").alias("shared_buyers"))
+
+
+CO_PURCHASE_PAIRS_SQL = EDGES_SQL + """
+, links AS (SELECT DISTINCT product_id, user_id FROM loaded)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS shared_buyers
+FROM links a JOIN links b ON a.user_id = b.user_id AND a.product_id < b.product_id
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""

@@ -185,3 +185,10 @@ def test_components_match_union_find(spark, odd):
     got = {f"{r.vertex_type}:{r.vertex_id}": (r.component, r.component_size)
            for r in graph_algos.graph_connected_components(spark, odd).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("heavy_degree", [1, 5, 1000])
+def test_co_purchase_pairs_any_heavy_threshold(spark, sf_tiny, heavy_degree):
+    from conftest import assert_same_as_sql
+    df = analytics.co_purchase_pairs(spark, sf_tiny, heavy_degree=heavy_degree)
+    assert_same_as_sql(df, analytics.CO_PURCHASE_PAIRS_SQL, sf_tiny)
