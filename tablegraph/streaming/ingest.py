@@ -101,7 +101,7 @@ _ORD_TYPE = "struct<received_at:timestamp,file_name:string,line_no:int>"
 
 def vertex_feed_stream(spark: SparkSession, landing: str, schema: T.StructType, rules: feeds.FeedRules,
                        initial: DataFrame, typed: Callable[..., DataFrame], key: str, root: str,
-                       max_files: int = 16) -> DataFrame:
+                       max_files: int = 64) -> DataFrame:
     """Keep a vertex table current from a stream of landed upsert files.
 
     Invalid files are refused whole and their violations recorded. A line
@@ -139,7 +139,7 @@ def _fingerprints(batch: DataFrame) -> DataFrame:
 
 
 def purchase_feed_stream(spark: SparkSession, landing: str, schema: T.StructType, users: DataFrame,
-                         products: DataFrame, root: str, max_files: int = 16) -> tuple[DataFrame, DataFrame]:
+                         products: DataFrame, root: str, max_files: int = 64) -> tuple[DataFrame, DataFrame]:
     """Ingest landed Transaction files into the edge table; return (edges, backlog).
 
     Files are validated whole. A file whose lines repeat an earlier file's
@@ -184,7 +184,7 @@ def purchase_feed_stream(spark: SparkSession, landing: str, schema: T.StructType
 
 
 def first_arrival_stream(spark: SparkSession, landing: str, schema: T.StructType, root: str,
-                         max_files: int = 16) -> DataFrame:
+                         max_files: int = 64) -> DataFrame:
     """Per edge identity, the first line in (received_at, file_name, line_no)
     order; lines with an empty id are dropped. The kept line per identity is
     durable state, so a restart or a resent file never emits a second one."""
@@ -206,7 +206,7 @@ def first_arrival_stream(spark: SparkSession, landing: str, schema: T.StructType
 
 
 def quality_stream(spark: SparkSession, sources: list[tuple[str, T.StructType, feeds.FeedRules]], root: str,
-                   max_files: int = 16) -> DataFrame:
+                   max_files: int = 64) -> DataFrame:
     """One quality row per landed file of several feeds, each reported once."""
     out = []
     for landing, schema, rules in sources:
