@@ -184,6 +184,13 @@ def email_conflicts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+EMAIL_CONFLICTS_SQL = """
+SELECT lower(trim(email)) AS email, count(DISTINCT user_id) AS n_users, list_sort(list(DISTINCT user_id)) AS user_ids
+FROM users WHERE email IS NOT NULL AND lower(trim(email)) <> ''
+GROUP BY 1 HAVING count(DISTINCT user_id) >= 2
+"""
+
+
 def category_spelling_variants(spark: SparkSession, base: str) -> DataFrame:
     """Raw category spellings that fold (trim, lower-case) to a shared category."""
     products = read_table(spark, base, "products").where(F.col("category").isNotNull())

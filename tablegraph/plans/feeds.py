@@ -24,7 +24,7 @@ from tablegraph.operators.merge import multiset_diff_counts, upsert, upsert_outc
 from tablegraph.operators.endpoints import dangling_edges
 from tablegraph.plans.commerce import EDGE_COLUMNS, PRODUCT, TRANSACTION, USER, Sources, edge_table, loaded_edges
 from tablegraph.plans.store import GraphStore
-from tablegraph.session import read_table, use_utc, work_dir
+from tablegraph.session import checkpoint_root, read_table, use_utc, work_dir
 
 FILE_ORDER = ["received_at", "file_name", "line_no"]
 
@@ -344,6 +344,39 @@ def upsert_edges(spark: SparkSession, base: str) -> DataFrame:
     return upsert(current, batch, ["user_id", "product_id", "txn_id"])
 
 
+UPSERT_EDGES_SQL = f"""
+WITH current AS (
+  SELECT user_id, product_id, txn_id, amount, txn_timestamp FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, product_id, txn_id
+                                 ORDER BY txn_timestamp DESC NULLS LAST, amount DESC NULLS LAST) AS rn
+    FROM purchases WHERE user_id IS NOT NULL AND product_id IS NOT NULL) t WHERE rn = 1),
+batch AS (
+  SELECT user_id, product_id, txn_id, try_cast(trim(amount) AS DOUBLE) AS amount,
+         {_iso_sql('txn_timestamp')} AS txn_timestamp FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, product_id, txn_id
+                                 ORDER BY received_at DESC, file_name DESC, line_no DESC) AS rn
+    FROM purchase_feed
+    WHERE txn_id <> '' AND user_id <> '' AND product_id <> '' AND {_num_sql('amount')}
+      AND {_iso_sql('txn_timestamp')} IS NOT NULL) t WHERE rn = 1)
+SELECT c.* FROM current c
+WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.user_id = c.user_id AND b.product_id = c.product_id
+                  AND b.txn_id = c.txn_id)
+UNION ALL SELECT * FROM batch
+"""
+
+REDELIVERED_FILES_SQL = """
+WITH content AS (
+  SELECT file_name, min(received_at) AS received_at, count(*) AS lines,
+         string_agg(concat_ws(chr(1), line_no::VARCHAR, coalesce(txn_id, chr(0)), coalesce(user_id, chr(0)),
+                              coalesce(product_id, chr(0)), coalesce(amount, chr(0)),
+                              coalesce(txn_timestamp, chr(0))), chr(2) ORDER BY line_no) AS body
+  FROM purchase_feed GROUP BY file_name),
+ranked AS (
+  SELECT *, first_value(file_name) OVER (PARTITION BY lines, body ORDER BY received_at, file_name) AS original_file
+  FROM content)
+SELECT file_name, original_file, lines FROM ranked WHERE file_name <> original_file
+"""
+
 # ---------------------------------------------------- all-or-nothing feeds
 
 
@@ -396,17 +429,27 @@ def redelivered_files(spark: SparkSession, base: str) -> DataFrame:
     return redelivered(read_table(spark, base, "purchase_feed"), PURCHASE_CONTENT)
 
 
-def apply_purchase_feed(edges: DataFrame, lines: DataFrame, users: DataFrame, products: DataFrame,
-                        skip_redelivered: bool = True) -> DataFrame:
-    """Accepted purchase files applied in order onto ``edges``.
+def accepted_purchase_lines(lines: DataFrame, skip_redelivered: bool = True) -> DataFrame:
+    """Lines of the purchase files that pass validation and are not a resend.
+
+    The list of such files (one row per file) is checkpointed once, so the
+    validation and the redelivery check run a single time however often the
+    accepted lines are used afterwards.
+    """
+    keep = file_verdicts(lines, PURCHASE_FEED).where("accepted").select("file_name")
+    if skip_redelivered:
+        keep = keep.join(redelivered(lines, PURCHASE_CONTENT).select("file_name"), "file_name", "left_anti")
+    checkpoint_root(lines.sparkSession)
+    return lines.join(keep.checkpoint(), "file_name", "left_semi")
+
+
+def apply_purchase_feed(edges: DataFrame, accepted: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+    """Accepted purchase lines (see :func:`accepted_purchase_lines`) applied onto ``edges``.
 
     Lines whose user or product is not a vertex are dropped before the
     winner per identity is chosen. Files that repeat an earlier file exactly
-    are skipped, so a redelivery can never undo a change made in between.
+    are left out, so a redelivery can never undo a change made in between.
     """
-    accepted = accepted_lines(lines, PURCHASE_FEED)
-    if skip_redelivered:
-        accepted = accepted.join(redelivered(lines, PURCHASE_CONTENT).select("file_name"), "file_name", "left_anti")
     present = accepted.join(users.select("user_id"), "user_id", "left_semi").join(
         products.select("product_id"), "product_id", "left_semi"
     )
@@ -450,9 +493,9 @@ def upsert_purchases_from_feed(spark: SparkSession, base: str) -> DataFrame:
     edges = loaded_edges(Sources(users, products, read_table(spark, base, "purchases")))
     lines = read_table(spark, base, "purchase_feed")
     store.write_rejects("purchase_feed_refused", violation_counts(lines, PURCHASE_FEED))
-    accepted = accepted_lines(lines, PURCHASE_FEED)
+    accepted = accepted_purchase_lines(lines)
     store.write_rejects("Transaction_lines", dangling_edges(accepted, users, products, "user_id", "product_id"))
-    return store.write(TRANSACTION, apply_purchase_feed(edges, lines, users, products), check=False)
+    return store.write(TRANSACTION, apply_purchase_feed(edges, accepted, users, products), check=False)
 
 
 def _accepted_sql(r: FeedRules) -> str:
@@ -483,6 +526,17 @@ UNION ALL SELECT * FROM batch
 """
 
 
+GRAPH_STATE_DIFF_SQL = _FIRST_USER_BATCH_SQL + """
+, after_users AS (
+  SELECT * FROM users WHERE user_id NOT IN (SELECT user_id FROM batch) UNION ALL SELECT * FROM batch)
+SELECT 'User' AS type_name,
+       (SELECT count(*) FROM (SELECT * FROM after_users EXCEPT ALL SELECT * FROM users)) AS added,
+       (SELECT count(*) FROM (SELECT * FROM users EXCEPT ALL SELECT * FROM after_users)) AS removed
+UNION ALL SELECT 'Product', 0, 0
+UNION ALL SELECT 'Transaction', 0, 0
+"""
+
+
 def graph_state_diff(spark: SparkSession, base: str) -> DataFrame:
     """Rows added and removed per type when the first user batch is merged."""
     src = Sources.read(spark, base)

@@ -174,6 +174,14 @@ def adjacency_lists(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+ADJACENCY_LISTS_SQL = EDGES_SQL + """
+SELECT user_id, count(*) AS n_edges,
+       list({'product_id': product_id, 'txn_id': txn_id, 'amount': amount, 'txn_timestamp': txn_timestamp}
+            ORDER BY product_id, txn_id) AS targets
+FROM edge_table GROUP BY user_id
+"""
+
+
 def vertex_out_degree(spark: SparkSession, base: str) -> DataFrame:
     """Out-degree per vertex and edge type, parallel edges counted, zeros kept."""
     src = Sources.read(spark, base)

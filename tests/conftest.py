@@ -67,9 +67,11 @@ def norm(v):
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
+        return tuple((k, norm(x)) for k, x in v.asDict().items())
+    if isinstance(v, dict):
+        return tuple((k, norm(x)) for k, x in v.items())
+    if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
 
@@ -84,7 +86,7 @@ def assert_same_as_sql(df, sql: str, folder: str) -> None:
     res = con.execute(sql)
     cols = [c[0] for c in res.description]
     expected = rows(res.fetchall())
-    got = rows(df.collect())
+    got = rows([tuple(r) for r in df.collect()])
     assert list(df.columns) == cols
     assert len(got) == len(expected)
     for a, b in zip(got, expected):
