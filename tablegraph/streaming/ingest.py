@@ -1,18 +1,17 @@
-"""Landed files as Structured Streaming sources, merged into tables per micro-batch.
+"""Landed files as Structured Streaming sources, kept as change logs.
 
 Each landed file is one Parquet file in a landing folder; the file source
 picks files up in order of arrival, ``max_files`` at a time. Every
-micro-batch runs through ``foreachBatch`` and writes the new state of its
-tables to a folder named after the batch id, then moves a small pointer to
-it. A restarted stream replays the batch the checkpoint had not committed;
-the pointer shows whether that batch's state was already written, so each
-file is applied exactly once. The state is ordinary Parquet in the shared
-folder, read back at the start of the next batch, which also cuts lineage.
-
-Merges are keyed by the line order (received_at, file_name, line_no) and
-keep the later line, so the result does not depend on how files are grouped
-into batches. The hourly spend's watermark is defined file by file and is
-computed per file inside each batch.
+micro-batch runs through ``foreachBatch`` and appends what it changed to
+change-log tables under ``<root>/<name>/batch=<id>``, then moves a small
+pointer to that batch id. A batch writes only its own changes, so the cost
+of a batch follows the batch, not the history. A restarted stream replays
+the batch its checkpoint had not committed: the batch rewrites its own
+folder, and readers only see batches up to the pointer, so each file counts
+exactly once. The current state is a grouped read of the log: per key, the
+change last in line order (received_at, file_name, line_no). Because that
+order travels with every row, the result does not depend on how files are
+grouped into batches.
 """
 
 from __future__ import annotations
@@ -30,41 +29,43 @@ from tablegraph.operators.endpoints import dangling_edges, require_endpoints
 from tablegraph.plans import feeds
 from tablegraph.plans.commerce import EDGE_COLUMNS, TRANSACTION
 
+ORDER_FIELDS = ["_ord.received_at", "_ord.file_name", "_ord.line_no"]
 
 
 def _order():
     """The line order (received_at, file_name, line_no) as one sortable struct."""
     return F.struct("received_at", "file_name", "line_no")
 
-ORDER_FIELDS = ["_ord.received_at", "_ord.file_name", "_ord.line_no"]
-
 
-class BatchState:
-    """Named state tables versioned by micro-batch id under ``root``."""
+class ChangeLog:
+    """Append-only tables of per-batch changes under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _pointer(self) -> int | None:
+    def committed(self) -> int | None:
         try:
             row = self.spark.read.json(f"{self.root}/_latest").first()
         except AnalysisException:
             return None
         return None if row is None else int(row["batch_id"])
 
-    def committed(self) -> int | None:
-        return self._pointer()
-
-    def read(self, name: str, initial: DataFrame | None = None) -> DataFrame | None:
-        last = self._pointer()
+    def read(self, name: str, empty: DataFrame, keep_batch: bool = False) -> DataFrame:
+        """All committed changes of ``name``; ``empty`` gives the schema when there are none."""
+        last = self.committed()
         if last is None:
-            return initial
-        return self.spark.read.parquet(f"{self.root}/{name}/b{last:010d}")
+            return empty.withColumn("batch", F.lit(None).cast("long")) if keep_batch else empty
+        try:
+            log = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}")
+        except AnalysisException:
+            return empty
+        log = log.where(F.col("batch") <= last).select(*empty.columns, *(["batch"] if keep_batch else []))
+        return log
 
-    def write(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
+    def append(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{self.root}/{name}/b{batch_id:010d}")
+            df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
         self.spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("overwrite") \
             .json(f"{self.root}/_latest")
 
@@ -82,14 +83,14 @@ def run(stream: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: s
     q.awaitTermination()
 
 
-def _once(state: BatchState, step: Callable[[DataFrame, int], dict[str, DataFrame]]):
-    """Wrap a batch step so a replayed, already-written batch is skipped."""
+def _once(log: ChangeLog, step: Callable[[DataFrame, int], dict[str, DataFrame]]):
+    """Wrap a batch step so a replayed, already-committed batch is skipped."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        last = state.committed()
+        last = log.committed()
         if last is not None and last >= batch_id:
             return
-        state.write(batch_id, step(batch, batch_id))
+        log.append(batch_id, step(batch, batch_id))
 
     return apply
 
@@ -104,29 +105,31 @@ def vertex_feed_stream(spark: SparkSession, landing: str, schema: T.StructType,
                        max_files: int = 64) -> DataFrame:
     """Keep a vertex table current from a stream of landed upsert files.
 
-    Invalid files are refused whole and their violations recorded. A line
-    replaces the stored vertex only if it comes later in line order than the
-    line that set it, so the result does not depend on batch boundaries and
-    receiving a file twice changes nothing.
+    Invalid files are refused whole and their violations logged. The vertex
+    table is the initial rows plus, per key, the accepted line last in line
+    order, so receiving a file twice changes nothing.
     """
-    state = BatchState(spark, root)
+    log = ChangeLog(spark, root)
     start = initial.withColumn("_ord", F.lit(None).cast(_ORD_TYPE))
+    empty = spark.createDataFrame([], start.schema)
+    empty_refused = spark.createDataFrame([], "file_name string, column_name string, reason string, rows long")
 
     def step(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        current = state.read("vertices", start)
         accepted = feeds.accepted_lines(batch, rules).withColumn("_ord", _order())
         winners = last_per_key(accepted, [key], ["received_at", "file_name", "line_no"])
-        merged = last_per_key(current.unionByName(typed(winners, ("_ord",))), [key], ORDER_FIELDS)
-        return {"vertices": merged, "refused": feeds.violation_counts(batch, rules)}
+        return {"changes": typed(winners, ("_ord",)).select(*start.columns),
+                "refused": feeds.violation_counts(batch, rules).select(*empty_refused.columns)}
 
-    run(landed_files(spark, landing, schema, max_files), _once(state, step), f"{root}/_checkpoint")
-    return state.read("vertices", start).drop("_ord")
+    run(landed_files(spark, landing, schema, max_files), _once(log, step), f"{root}/_checkpoint")
+    current = last_per_key(start.unionByName(log.read("changes", empty)), [key], ORDER_FIELDS)
+    return current.drop("_ord")
 
 
 # ------------------------------------------------------------ purchase feed
 
-_EDGE_STATE = (f"user_id string, product_id string, txn_id string, amount double, txn_timestamp timestamp, "
-               f"_ord {_ORD_TYPE}, first_seen timestamp")
+_EDGE_LOG = (f"user_id string, product_id string, txn_id string, amount double, txn_timestamp timestamp, "
+             f"_ord {_ORD_TYPE}, first_seen timestamp")
+_PRINTS = "file_name string, received_at timestamp, lines long, _h1 long, _h2 long"
 
 
 def _fingerprints(batch: DataFrame) -> DataFrame:
@@ -143,37 +146,36 @@ def purchase_feed_stream(spark: SparkSession, landing: str, schema: T.StructType
     """Ingest landed Transaction files into the edge table; return (edges, backlog).
 
     Files are validated whole. A file whose lines repeat an earlier file's
-    (same fingerprint) is a redelivery and is skipped. Per edge identity the
-    later line wins. Lines whose user or product is not a vertex are held in
-    the state and retried in every later batch; ``backlog`` lists those still
-    waiting, with the reason and the arrival of their first accepted file.
+    (same fingerprint: line count and two 64-bit hashes) is a redelivery and
+    is skipped. Per edge identity the line last in line order wins. Lines
+    whose user or product is not yet a vertex stay in the log and are
+    checked again against the vertices whenever the edge table is read;
+    ``backlog`` lists those still waiting, with the reason and the arrival of
+    their first accepted file.
     """
-    state = BatchState(spark, root)
-    empty_edges = spark.createDataFrame([], _EDGE_STATE)
-    empty_prints = spark.createDataFrame([], "file_name string, received_at timestamp, lines long, _h1 long, _h2 long")
+    log = ChangeLog(spark, root)
+    empty_edges = spark.createDataFrame([], _EDGE_LOG)
+    empty_prints = spark.createDataFrame([], _PRINTS)
 
     def step(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        known = state.read("edges", empty_edges)
-        prints = state.read("fingerprints", empty_prints)
         mine = _fingerprints(batch)
-        # A redelivery repeats a file seen before, or an earlier file of this batch.
-        w_first = F.min(F.struct("received_at", "file_name")).over(Window.partitionBy("lines", "_h1", "_h2"))
-        mine = mine.withColumn("_first", w_first["file_name"])
-        seen_before = prints.select("lines", "_h1", "_h2").distinct()
-        repeat = mine.join(seen_before, ["lines", "_h1", "_h2"], "left_semi").select("file_name").unionByName(mine.where(F.col("_first") != F.col("file_name")).select("file_name"))
+        first = F.min(F.struct("received_at", "file_name")).over(Window.partitionBy("lines", "_h1", "_h2"))
+        mine = mine.withColumn("_first", first["file_name"])
+        seen_before = log.read("fingerprints", empty_prints).select("lines", "_h1", "_h2").distinct()
+        repeat = mine.join(seen_before, ["lines", "_h1", "_h2"], "left_semi").select("file_name").unionByName(
+            mine.where(F.col("_first") != F.col("file_name")).select("file_name"))
         fresh = batch.join(repeat, "file_name", "left_anti")
         accepted = feeds.accepted_lines(fresh, feeds.PURCHASE_FEED).withColumn("_ord", _order())
         winners = last_per_key(accepted, TRANSACTION.key, ["received_at", "file_name", "line_no"])
         firsts = accepted.groupBy(*TRANSACTION.key).agg(F.min("received_at").alias("first_seen"))
-        new = feeds.typed_edges(winners, ("_ord",)).join(firsts, TRANSACTION.key)
-        both = known.unionByName(new)
-        seen = both.groupBy(*TRANSACTION.key).agg(F.min("first_seen").alias("_fs"))
-        merged = last_per_key(both, TRANSACTION.key, ORDER_FIELDS).join(seen, TRANSACTION.key) \
-            .withColumn("first_seen", F.col("_fs")).drop("_fs")
-        return {"edges": merged, "fingerprints": prints.unionByName(mine.drop("_first"))}
-
-    run(landed_files(spark, landing, schema, max_files), _once(state, step), f"{root}/_checkpoint")
-    edges = state.read("edges", empty_edges)
+        changes = feeds.typed_edges(winners, ("_ord",)).join(firsts, TRANSACTION.key)
+        return {"edges": changes.select(*empty_edges.columns), "fingerprints": mine.select(*empty_prints.columns)}
+
+    run(landed_files(spark, landing, schema, max_files), _once(log, step), f"{root}/_checkpoint")
+    changes = log.read("edges", empty_edges)
+    seen = changes.groupBy(*TRANSACTION.key).agg(F.min("first_seen").alias("_fs"))
+    edges = last_per_key(changes, TRANSACTION.key, ORDER_FIELDS).drop("first_seen").join(seen, TRANSACTION.key) \
+        .withColumnRenamed("_fs", "first_seen")
     ingested = require_endpoints(edges, users, products, "user_id", "product_id").select(*EDGE_COLUMNS)
     waiting = dangling_edges(edges, users, products, "user_id", "product_id").select(
         *TRANSACTION.key, "reason", "first_seen")
@@ -186,20 +188,20 @@ def purchase_feed_stream(spark: SparkSession, landing: str, schema: T.StructType
 def first_arrival_stream(spark: SparkSession, landing: str, schema: T.StructType, root: str,
                          max_files: int = 64) -> DataFrame:
     """Per edge identity, the first line in (received_at, file_name, line_no)
-    order; lines with an empty id are dropped. The kept line per identity is
-    durable state, so a restart or a resent file never emits a second one."""
-    state = BatchState(spark, root)
+    order; lines with an empty id are dropped. Each batch logs only its own
+    first lines, so a restart or a resent file never adds a second one."""
+    log = ChangeLog(spark, root)
     empty = spark.createDataFrame([], f"user_id string, product_id string, txn_id string, file_name string, "
                                       f"line_no int, amount string, txn_timestamp string, _ord {_ORD_TYPE}")
+    ascending = [F.col(c).asc() for c in ORDER_FIELDS]
 
     def step(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         ok = ~is_empty(F.col("txn_id")) & ~is_empty(F.col("user_id")) & ~is_empty(F.col("product_id"))
         lines = batch.where(ok).withColumn("_ord", _order()).select(*empty.columns)
-        both = state.read("first", empty).unionByName(lines)
-        return {"first": first_per_key(both, TRANSACTION.key, [F.col(c).asc() for c in ORDER_FIELDS])}
+        return {"first": first_per_key(lines, TRANSACTION.key, ascending)}
 
-    run(landed_files(spark, landing, schema, max_files), _once(state, step), f"{root}/_checkpoint")
-    return state.read("first", empty).drop("_ord")
+    run(landed_files(spark, landing, schema, max_files), _once(log, step), f"{root}/_checkpoint")
+    return first_per_key(log.read("first", empty), TRANSACTION.key, ascending).drop("_ord")
 
 
 # --------------------------------------------------------- quality monitor
@@ -207,26 +209,21 @@ def first_arrival_stream(spark: SparkSession, landing: str, schema: T.StructType
 
 def quality_stream(spark: SparkSession, sources: list[tuple[str, T.StructType, feeds.FeedRules]], root: str,
                    max_files: int = 64) -> DataFrame:
-    """One quality row per landed file of several feeds, each reported once."""
-    out = []
+    """One quality row per landed file of several feeds, each file reported once."""
+    empty = spark.createDataFrame([], "feed string, file_name string, received_at timestamp, lines long, "
+                                      "bad_lines long, repeated long, accepted boolean")
+    out = None
     for landing, schema, rules in sources:
-        state = BatchState(spark, f"{root}/{rules.feed}")
-        empty = spark.createDataFrame([], "feed string, file_name string, received_at timestamp, lines long, "
-                                          "bad_lines long, repeated long, accepted boolean")
+        log = ChangeLog(spark, f"{root}/{rules.feed}")
 
-        def step(batch: DataFrame, batch_id: int, state=state, rules=rules, empty=empty) -> dict[str, DataFrame]:
-            rows = feeds.file_verdicts(batch, rules)
-            known = state.read("quality", empty)
-            merged = known.join(rows.select("file_name"), "file_name", "left_anti").select(*empty.columns) \
-                .unionByName(rows)
-            return {"quality": merged}
+        def step(batch: DataFrame, batch_id: int, rules=rules) -> dict[str, DataFrame]:
+            return {"quality": feeds.file_verdicts(batch, rules).select(*empty.columns)}
 
-        run(landed_files(spark, landing, schema, max_files), _once(state, step), f"{root}/{rules.feed}/_checkpoint")
-        out.append(state.read("quality", empty))
-    result = out[0]
-    for o in out[1:]:
-        result = result.unionByName(o)
-    return result
+        run(landed_files(spark, landing, schema, max_files), _once(log, step), f"{root}/{rules.feed}/_checkpoint")
+        rows = first_per_key(log.read("quality", empty, keep_batch=True), ["file_name"], [F.col("batch").asc()])
+        rows = rows.drop("batch")
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
 
 # ------------------------------------------------------------ hourly spend
@@ -240,17 +237,16 @@ def hourly_spend_stream(spark: SparkSession, landing: str, schema: T.StructType,
     files minus ``lateness_hours``; a line below it is dropped as late. Files
     arrive in (received_at, file_name) order, so within a micro-batch each
     file's watermark is the running maximum over the earlier files of the
-    batch and the stored maximum of earlier batches; that running maximum is
-    a window over one row per file. The maximum and the window totals are
-    durable state.
+    batch and the logged maxima of earlier batches; that running maximum is a
+    window over one row per file. Each batch logs its partial window totals
+    and its maximum; the result sums the totals per window.
     """
-    state = BatchState(spark, root)
+    log = ChangeLog(spark, root)
     empty = spark.createDataFrame([], "window_start timestamp, lines long, amount_cents long")
     empty_mark = spark.createDataFrame([], "max_ts timestamp")
 
     def step(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        mark = state.read("max_ts", empty_mark)
-        stored = mark.agg(F.max("max_ts").alias("m"))
+        stored = log.read("max_ts", empty_mark).agg(F.max("max_ts").alias("m"))
         valid = batch.select("file_name", "received_at", iso_timestamp("txn_timestamp").alias("ts"),
                              finite_number("amount").alias("amount"))
         valid = valid.where(F.col("ts").isNotNull() & F.col("amount").isNotNull())
@@ -263,10 +259,8 @@ def hourly_spend_stream(spark: SparkSession, landing: str, schema: T.StructType,
         kept = valid.join(F.broadcast(marks), "file_name").where(F.col("wm").isNull() | (F.col("ts") >= F.col("wm")))
         add = kept.groupBy(F.window("ts", "1 hour").start.alias("window_start")).agg(
             F.count(F.lit(1)).alias("lines"), F.sum(cents("amount")).alias("amount_cents"))
-        totals = state.read("hourly", empty).unionByName(add).groupBy("window_start").agg(
-            F.sum("lines").cast("long").alias("lines"), F.sum("amount_cents").cast("long").alias("amount_cents"))
-        new_mark = mark.unionByName(valid.select(F.max("ts").alias("max_ts"))).agg(F.max("max_ts").alias("max_ts"))
-        return {"hourly": totals, "max_ts": new_mark}
+        return {"hourly": add.select(*empty.columns), "max_ts": valid.agg(F.max("ts").alias("max_ts"))}
 
-    run(landed_files(spark, landing, schema, max_files), _once(state, step), f"{root}/_checkpoint")
-    return state.read("hourly", empty)
+    run(landed_files(spark, landing, schema, max_files), _once(log, step), f"{root}/_checkpoint")
+    return log.read("hourly", empty).groupBy("window_start").agg(
+        F.sum("lines").cast("long").alias("lines"), F.sum("amount_cents").cast("long").alias("amount_cents"))
