@@ -19,7 +19,7 @@ single task holds a whole group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -67,3 +67,59 @@ def shared_baskets(links: DataFrame, item: str, basket: str, min_shared: int = 2
     heavy_only = _with_heavy_count(heavy_only, hsets).select("a", "b", F.col("hc").alias("shared"))
 
     return with_light.unionByName(heavy_only).where(F.col("shared") >= min_shared)
+
+
+def top_jaccard(links: DataFrame, item: str, basket: str, k: int = 5, heavy_degree: int = 1000) -> DataFrame:
+    """(item, rank, similar, jaccard): each item's ``k`` most similar items by
+    Jaccard similarity of their basket sets, ties to the smaller similar id.
+
+    Partners sharing a light basket are enumerated through light baskets.
+    Partners sharing only heavy baskets are never enumerated per basket:
+    items are grouped by their full set of heavy baskets, and inside a group
+    the shared count with a given item is the same for every member, so the
+    similarity falls as the member's basket count grows. Each item therefore
+    needs only the first k (plus the members it already met through a light
+    basket, plus itself) of each group it overlaps, taken in (basket count,
+    id) order.
+    """
+    lk = links.select(F.col(item).cast("string").alias("item"), F.col(basket).cast("string").alias("basket")) \
+        .where(F.col("item").isNotNull() & F.col("basket").isNotNull()).distinct()
+    deg = lk.groupBy("basket").agg(F.count(F.lit(1)).alias("d"))
+    marked = lk.join(deg, "basket")
+    light = marked.where(F.col("d") <= heavy_degree).select("item", "basket")
+    heavy = marked.where(F.col("d") > heavy_degree).select("item", "basket")
+    size = lk.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    hsets = _heavy_sets(heavy)
+
+    x = light.select("basket", F.col("item").alias("a"))
+    y = light.select("basket", F.col("item").alias("b"))
+    lp = x.join(y, "basket").where(F.col("a") != F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("lc"))
+    met = _with_heavy_count(lp, hsets).select("a", "b", (F.col("lc") + F.col("hc")).alias("inter"))
+
+    # Groups of items with the same heavy-basket set, ranked by (basket count, id).
+    groups = hsets.join(size, "item").withColumn("g", F.xxhash64(F.concat_ws("\u0001", "hs")))
+    ranked = groups.withColumn("r", F.row_number().over(
+        Window.partitionBy("g", "hs").orderBy("n", "item")))
+    group_sets = groups.select("g", "hs").distinct()
+    by_basket = group_sets.select("g", "hs", F.explode("hs").alias("h"))
+    item_baskets = hsets.select(F.col("item").alias("a"), F.col("hs").alias("ha"), F.explode("hs").alias("h"))
+    overlaps = item_baskets.join(by_basket, "h").select("a", "ha", "g", "hs").distinct()
+    # Members of the group that do not count as new partners: the item itself and those already met.
+    members = ranked.select(F.col("item").alias("b"), "g")
+    known = met.select("a", "b").join(members, "b").groupBy("a", "g").agg(F.count(F.lit(1)).alias("e"))
+    own = groups.select(F.col("item").alias("a"), "g", F.lit(1).alias("self"))
+    need = overlaps.join(known, ["a", "g"], "left").join(own, ["a", "g"], "left").withColumn(
+        "need", F.lit(k) + F.coalesce("e", F.lit(0)) + F.coalesce("self", F.lit(0)))
+    slots = need.select("a", "ha", "g", "hs", F.explode(F.sequence(F.lit(1), F.col("need").cast("int"))).alias("r"))
+    heavy_only = slots.join(ranked.select("g", "hs", "r", F.col("item").alias("b")), ["g", "hs", "r"]) \
+        .where(F.col("a") != F.col("b")).join(met.select("a", "b"), ["a", "b"], "left_anti") \
+        .select("a", "b", F.size(F.array_intersect("ha", "hs")).cast("long").alias("inter"))
+
+    cands = met.unionByName(heavy_only)
+    sa = size.select(F.col("item").alias("a"), F.col("n").alias("na"))
+    sb = size.select(F.col("item").alias("b"), F.col("n").alias("nb"))
+    scored = cands.join(sa, "a").join(sb, "b").withColumn(
+        "jaccard", F.col("inter") / (F.col("na") + F.col("nb") - F.col("inter")))
+    w = Window.partitionBy("a").orderBy(F.col("jaccard").desc(), F.col("b").asc())
+    top = scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return top.select(F.col("a").alias("item"), "rank", F.col("b").alias("similar"), "jaccard")

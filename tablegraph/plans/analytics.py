@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablegraph.functions.coerce import cents, fold_text
-from tablegraph.operators.pairs import shared_baskets
+from tablegraph.operators.pairs import shared_baskets, top_jaccard
 from tablegraph.plans.commerce import Sources, edge_table, loaded_edges, loaded_edges_with_category
 from tablegraph.plans.graph_jobs import EDGES_SQL, transaction_triplets
 from tablegraph.session import read_table, use_utc
@@ -319,3 +319,25 @@ SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS shared_
 FROM links a JOIN links b ON a.user_id = b.user_id AND a.product_id < b.product_id
 GROUP BY 1, 2 HAVING count(*) >= 2
 """
+
+
+def user_product_similarity(spark: SparkSession, base: str, k: int = 5, heavy_degree: int = 1000) -> DataFrame:
+    """Each product's ``k`` most similar products by Jaccard similarity of buyers."""
+    links = loaded_edges(Sources.read(spark, base)).select("product_id", "user_id")
+    top = top_jaccard(links, "product_id", "user_id", k=k, heavy_degree=heavy_degree)
+    return top.select(F.col("item").alias("product_id"), "rank", F.col("similar").alias("similar_id"), "jaccard")
+
+
+USER_PRODUCT_SIMILARITY_SQL = EDGES_SQL + """
+, links AS (SELECT DISTINCT product_id, user_id FROM loaded),
+sizes AS (SELECT product_id, count(*) AS n FROM links GROUP BY 1),
+inter AS (
+  SELECT a.product_id AS p, b.product_id AS q, count(*) AS i
+  FROM links a JOIN links b ON a.user_id = b.user_id AND a.product_id <> b.product_id GROUP BY 1, 2),
+scored AS (
+  SELECT p, q, i / (sp.n + sq.n - i)::DOUBLE AS jaccard
+  FROM inter JOIN sizes sp ON sp.product_id = p JOIN sizes sq ON sq.product_id = q)
+SELECT p AS product_id, CAST(rank AS INTEGER) AS rank, q AS similar_id, jaccard FROM (
+  SELECT *, row_number() OVER (PARTITION BY p ORDER BY jaccard DESC, q) AS rank FROM scored) t
+WHERE rank <= 5
+"""

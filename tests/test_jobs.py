@@ -192,3 +192,10 @@ def test_co_purchase_pairs_any_heavy_threshold(spark, sf_tiny, heavy_degree):
     from conftest import assert_same_as_sql
     df = analytics.co_purchase_pairs(spark, sf_tiny, heavy_degree=heavy_degree)
     assert_same_as_sql(df, analytics.CO_PURCHASE_PAIRS_SQL, sf_tiny)
+
+
+@pytest.mark.parametrize("heavy_degree", [1, 5, 1000])
+def test_product_similarity_any_heavy_threshold(spark, sf_tiny, heavy_degree):
+    from conftest import assert_same_as_sql
+    df = analytics.user_product_similarity(spark, sf_tiny, heavy_degree=heavy_degree)
+    assert_same_as_sql(df, analytics.USER_PRODUCT_SIMILARITY_SQL, sf_tiny)
