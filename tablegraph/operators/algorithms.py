@@ -70,7 +70,9 @@ def hop_distances(edges: DataFrame, source: str, max_hops: int | None = None) ->
     """(key, hops): fewest undirected edges from ``source`` to each reachable key."""
     spark = edges.sparkSession
     checkpoint_root(spark)
-    adj = _both_ways(edges.select("a", "b")).distinct().persist()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Kept hash-partitioned by the near end, so each hop moves only the frontier.
+    adj = _both_ways(edges.select("a", "b")).distinct().repartition(parts, "a").persist()
     visited = spark.createDataFrame([(source, 0)], "key string, hops int")
     frontier = visited.select("key")
     hops = 0

@@ -199,3 +199,21 @@ def test_product_similarity_any_heavy_threshold(spark, sf_tiny, heavy_degree):
     from conftest import assert_same_as_sql
     df = analytics.user_product_similarity(spark, sf_tiny, heavy_degree=heavy_degree)
     assert_same_as_sql(df, analytics.USER_PRODUCT_SIMILARITY_SQL, sf_tiny)
+
+
+def test_hops_match_breadth_first_search(spark, odd):
+    con = duck(odd)
+    adj = collections.defaultdict(set)
+    for u, p, *_ in con.execute(graph_jobs.REQUIRE_ENDPOINTS_SQL).fetchall():
+        adj["User:" + u].add("Product:" + p)
+        adj["Product:" + p].add("User:" + u)
+    dist = {"User:u7": 0}
+    queue = collections.deque(["User:u7"])
+    while queue:
+        x = queue.popleft()
+        for y in adj[x]:
+            if y not in dist:
+                dist[y] = dist[x] + 1
+                queue.append(y)
+    got = {f"{r.vertex_type}:{r.vertex_id}": r.hops for r in graph_algos.hops_from_hot_user(spark, odd).collect()}
+    assert got == dist
