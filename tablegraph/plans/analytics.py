@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablegraph.functions.coerce import cents, fold_text
+from tablegraph.operators import graph as G
 from tablegraph.operators.pairs import shared_baskets, top_jaccard
 from tablegraph.plans.commerce import Sources, edge_table, loaded_edges, loaded_edges_with_category
 from tablegraph.plans.graph_jobs import EDGES_SQL, transaction_triplets
@@ -341,3 +342,22 @@ SELECT p AS product_id, CAST(rank AS INTEGER) AS rank, q AS similar_id, jaccard
   SELECT *, row_number() OVER (PARTITION BY p ORDER BY jaccard DESC, q) AS rank FROM scored) t
 WHERE rank <= 5
 """
+
+
+def out_degree_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Users per out-degree over the loaded graph, users without edges at 0.
+
+    A long tail here (one user far to the right) is the skew that decides how
+    joins and aggregations on the source id must be partitioned.
+    """
+    src = Sources.read(spark, base)
+    degrees = G.out_degree(src.users, loaded_edges(src), "User", "Transaction", "user_id")
+    return degrees.groupBy("out_degree").agg(F.count(F.lit(1)).alias("users"))
+
+
+OUT_DEGREE_HISTOGRAM_SQL = EDGES_SQL + """
+SELECT out_degree, count(*) AS users FROM (
+  SELECT u.user_id, count(l.user_id) AS out_degree FROM users u LEFT JOIN loaded l ON l.user_id = u.user_id
+  GROUP BY u.user_id) t
+GROUP BY out_degree
+"""
