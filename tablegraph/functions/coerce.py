@@ -50,10 +50,6 @@ def iso_timestamp(text: Column | str) -> Column:
     return F.when(t.rlike(ISO_TIMESTAMP_PATTERN), t.try_cast("timestamp"))
 
 
-def is_iso_timestamp(text: Column | str) -> Column:
-    return F.coalesce(iso_timestamp(text).isNotNull(), F.lit(False))
-
-
 def empty_to_null(text: Column | str) -> Column:
     """'' becomes null; any other text, padded or not, is kept as it is."""
     t = _col(text)
@@ -75,7 +71,3 @@ def cents(amount: Column | str) -> Column:
     """Money as whole cents: amount x 100 rounded half away from zero."""
     return F.round(_col(amount) * F.lit(100)).cast("long")
 
-
-def iso_text(ts: Column | str) -> Column:
-    """A timestamp as ISO-8601 UTC text with six fraction digits and 'Z'."""
-    return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")

@@ -33,8 +33,3 @@ def split_record(record: Column) -> Column:
     raw = F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, unquote)
 
-
-def quote_field(value: Column) -> Column:
-    """Text of one field as written: quoted when it holds a comma, quote or newline."""
-    needs = value.rlike('[,"\r\n]')
-    return F.when(needs, F.concat(F.lit('"'), F.regexp_replace(value, '"', '""'), F.lit('"'))).otherwise(value)

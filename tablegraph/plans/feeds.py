@@ -12,7 +12,7 @@ however many files land.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -42,7 +42,6 @@ class FeedRules:
     required_timestamps: tuple[str, ...] = ()
     # Timestamps that may be '' (or null); any other text must parse.
     optional_timestamps: tuple[str, ...] = ()
-    text_columns: tuple[str, ...] = field(default=())
 
     def violations(self) -> Column:
         """ARRAY<STRUCT<column_name, reason>> of the line's violations."""
@@ -63,11 +62,9 @@ class FeedRules:
         return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
-USER_FEED = FeedRules("users", "user_feed", ("user_id",), ("user_id",),
-                      optional_timestamps=("created_at",), text_columns=("username", "email"))
+USER_FEED = FeedRules("users", "user_feed", ("user_id",), ("user_id",), optional_timestamps=("created_at",))
 PRODUCT_FEED = FeedRules("products", "product_feed", ("product_id",), ("product_id",),
-                         number_columns=("price",), optional_timestamps=("created_at",),
-                         text_columns=("category",))
+                         number_columns=("price",), optional_timestamps=("created_at",))
 PURCHASE_FEED = FeedRules("transactions", "purchase_feed", ("user_id", "product_id", "txn_id"),
                           ("txn_id", "user_id", "product_id"), number_columns=("amount",),
                           required_timestamps=("txn_timestamp",))
@@ -117,12 +114,8 @@ def accepted_lines(lines: DataFrame, rules: FeedRules) -> DataFrame:
     return lines.join(verdicts, "file_name", "left_semi")
 
 
-def refused_files(lines: DataFrame, rules: FeedRules) -> DataFrame:
-    """Files refused whole, with their violations per column and reason."""
-    return violation_counts(lines, rules)
-
-
 def violation_counts(lines: DataFrame, rules: FeedRules) -> DataFrame:
+    """Violating lines per file, column and reason; a file listed here is refused whole."""
     m = marked_lines(lines, rules).where("_bad")
     v = m.select("file_name", F.explode("_violations").alias("v"))
     return v.groupBy("file_name", F.col("v.column_name").alias("column_name"), F.col("v.reason").alias("reason")).agg(
