@@ -13,9 +13,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
-
 from tablegraph.plans import analytics, csv_jobs, exports, feeds, graph_algos, graph_jobs, loads
+from tablegraph.session import cluster_session
 
 MODULES = (graph_jobs, analytics, feeds, csv_jobs, exports, loads, graph_algos)
 
@@ -37,8 +36,9 @@ def main(argv=None) -> None:
     parser.add_argument("folder")
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints and job outputs")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"tablegraph-{args.job}").getOrCreate()
+    spark = cluster_session(f"tablegraph-{args.job}", args.checkpoint_dir)
     df = available[args.job](spark, args.folder)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

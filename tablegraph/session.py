@@ -42,3 +42,29 @@ def use_utc(spark: SparkSession) -> None:
 def read_table(spark: SparkSession, base: str, name: str):
     """A source table stored as Parquet at ``<base>/<name>.parquet``."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+
+
+def cluster_session(app_name: str, checkpoint_dir: str | None = None,
+                    advisory_partition_bytes: str = "256m") -> SparkSession:
+    """A session configured the way these jobs expect to run on a cluster.
+
+    Adaptive execution re-plans joins from measured sizes (a broadcast only
+    happens when a side is measured under the threshold) and splits skewed
+    partitions, such as the one holding a hot user; shuffle partitions are
+    sized from the data rather than fixed; time is UTC. ``checkpoint_dir``
+    must name a folder every executor can reach; when omitted, the cluster's
+    own ``spark.checkpoint.dir`` is used.
+    """
+    builder = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.session.timeZone", "UTC")
+    )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    spark = builder.getOrCreate()
+    checkpoint_root(spark)
+    return spark
