@@ -217,3 +217,28 @@ def test_hops_match_breadth_first_search(spark, odd):
                 queue.append(y)
     got = {f"{r.vertex_type}:{r.vertex_id}": r.hops for r in graph_algos.hops_from_hot_user(spark, odd).collect()}
     assert got == dist
+
+
+def test_refresh_vertex_counts_match_sql(spark, sf_small):
+    con = duck(sf_small)
+    got = {r.type_name: r for r in loads.incremental_graph_refresh(spark, sf_small).collect()}
+    for name, table, key, upsert_sql, feed in (
+        ("User", "users", "user_id", feeds.UPSERT_USERS_FROM_FEED_SQL, "users"),
+        ("Product", "products", "product_id", feeds.UPSERT_PRODUCTS_FROM_FEED_SQL, "products"),
+    ):
+        counts = con.execute(f"""
+            WITH after AS ({upsert_sql}),
+            q AS ({feeds.FEED_FILE_QUALITY_SQL}),
+            named AS (SELECT DISTINCT f.{key} FROM {feeds.USER_FEED.table if name == 'User' else feeds.PRODUCT_FEED.table} f
+                      JOIN q ON q.file_name = f.file_name AND q.accepted)
+            SELECT
+              (SELECT count(*) FROM after WHERE {key} NOT IN (SELECT {key} FROM {table})),
+              (SELECT count(*) FROM after a JOIN {table} b USING ({key})
+                WHERE NOT (a IS NOT DISTINCT FROM b)),
+              (SELECT count(*) FROM after a JOIN {table} b USING ({key})
+                WHERE a IS NOT DISTINCT FROM b AND {key} IN (SELECT {key} FROM named)),
+              (SELECT count(*) FROM q WHERE feed = '{feed}' AND NOT accepted),
+              (SELECT count(*) FROM after)
+        """).fetchall()[0]
+        r = got[name]
+        assert (r.inserted, r.updated, r.unchanged, r.refused_files, r.rows_after) == counts, name
