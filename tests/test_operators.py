@@ -180,3 +180,19 @@ def test_store_checks_key_and_schema(spark, tmp_path):
     changed = VertexType("Product", "product_id", (Attribute("category", T.IntegerType()),))
     with pytest.raises(SchemaConflict):
         store.declare(changed)
+
+
+def test_csv_sink_round_trip_keeps_awkward_text(spark, tmp_path):
+    from tablegraph.sinks.csvsink import read_csv_by_name, write_csv
+
+    # Made-up rows with text that CSV writers commonly damage.
+    rows = [("u1", "  padded  ", 'say "hi", ok', dt.datetime(2024, 2, 29, 23, 59, 59, 123456)),
+            ("u2", "two\nlines", "comma,inside", None),
+            ("u3", "名前", None, dt.datetime(2020, 1, 1))]
+    df = spark.createDataFrame(rows, USER.struct())
+    path = str(tmp_path / "users_csv")
+    assert write_csv(df, path) == 3
+    back = sorted(tuple(r) for r in read_csv_by_name(spark, path, USER.struct()).collect())
+    assert back == sorted(rows)
+    assert write_csv(df.limit(0), str(tmp_path / "empty")) == 0
+    assert read_csv_by_name(spark, str(tmp_path / "empty"), USER.struct()).count() == 0
