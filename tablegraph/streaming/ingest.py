@@ -147,15 +147,21 @@ def purchase_feed_stream(spark: SparkSession, landing: str, schema: T.StructType
 
     Files are validated whole. A file whose lines repeat an earlier file's
     (same fingerprint: line count and two 64-bit hashes) is a redelivery and
-    is skipped. Per edge identity the line last in line order wins. Lines
-    whose user or product is not yet a vertex stay in the log and are
-    checked again against the vertices whenever the edge table is read;
-    ``backlog`` lists those still waiting, with the reason and the arrival of
-    their first accepted file.
+    is skipped. Each batch writes the lines whose user and product exist to
+    the edge log and the others to a held log, and retries every held line
+    against the vertices, logging those that now resolve. The edge table is,
+    per identity, the logged line last in line order; ``backlog`` lists the
+    identities still held, with the reason and the arrival of their first
+    accepted file.
     """
     log = ChangeLog(spark, root)
     empty_edges = spark.createDataFrame([], _EDGE_LOG)
     empty_prints = spark.createDataFrame([], _PRINTS)
+    u = users.select("user_id")
+    p = products.select("product_id")
+
+    def present(df: DataFrame) -> DataFrame:
+        return df.join(u, "user_id", "left_semi").join(p, "product_id", "left_semi")
 
     def step(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         mine = _fingerprints(batch)
@@ -168,16 +174,23 @@ def purchase_feed_stream(spark: SparkSession, landing: str, schema: T.StructType
         accepted = feeds.accepted_lines(fresh, feeds.PURCHASE_FEED).withColumn("_ord", _order())
         winners = last_per_key(accepted, TRANSACTION.key, ["received_at", "file_name", "line_no"])
         firsts = accepted.groupBy(*TRANSACTION.key).agg(F.min("received_at").alias("first_seen"))
-        changes = feeds.typed_edges(winners, ("_ord",)).join(firsts, TRANSACTION.key)
-        return {"edges": changes.select(*empty_edges.columns), "fingerprints": mine.select(*empty_prints.columns)}
+        changes = feeds.typed_edges(winners, ("_ord",)).join(firsts, TRANSACTION.key).select(*empty_edges.columns)
+        waiting = log.read("held", empty_edges).join(log.read("resolved", empty_edges),
+                                                     [*TRANSACTION.key, "_ord"], "left_anti")
+        resolved = present(waiting).select(*empty_edges.columns)
+        return {
+            "edges": present(changes).select(*empty_edges.columns).unionByName(resolved),
+            "held": changes.join(present(changes).select(*TRANSACTION.key), TRANSACTION.key, "left_anti"),
+            "resolved": resolved,
+            "fingerprints": mine.select(*empty_prints.columns),
+        }
 
     run(landed_files(spark, landing, schema, max_files), _once(log, step), f"{root}/_checkpoint")
-    changes = log.read("edges", empty_edges)
-    seen = changes.groupBy(*TRANSACTION.key).agg(F.min("first_seen").alias("_fs"))
-    edges = last_per_key(changes, TRANSACTION.key, ORDER_FIELDS).drop("first_seen").join(seen, TRANSACTION.key) \
-        .withColumnRenamed("_fs", "first_seen")
-    ingested = require_endpoints(edges, users, products, "user_id", "product_id").select(*EDGE_COLUMNS)
-    waiting = dangling_edges(edges, users, products, "user_id", "product_id").select(
+    logged = log.read("edges", empty_edges)
+    ingested = last_per_key(logged, TRANSACTION.key, ORDER_FIELDS).select(*EDGE_COLUMNS)
+    still = log.read("held", empty_edges).join(logged.select(*TRANSACTION.key), TRANSACTION.key, "left_anti")
+    held = still.groupBy(*TRANSACTION.key).agg(F.min("first_seen").alias("first_seen"))
+    waiting = dangling_edges(held, users, products, "user_id", "product_id").select(
         *TRANSACTION.key, "reason", "first_seen")
     return ingested, waiting
 
