@@ -12,7 +12,7 @@ few rounds.
   (SoCC 2014), which converge in O(log^2 n) rounds whatever the diameter.
 * Hop distances expand a frontier one hop per round.
 * PageRank solves the teleport equation by Chebyshev semi-iteration.
-* Communities use synchronous weighted label propagation.
+* Communities use weighted label propagation, semi-synchronous on bipartite graphs.
 """
 
 from __future__ import annotations
@@ -158,22 +158,38 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     return cur.unionByName(isolated)
 
 
-def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 10) -> DataFrame:
+def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 20,
+                      side: str | None = None) -> DataFrame:
     """(key, label): each round a vertex takes the label of greatest neighbour
-    weight, ties to the smaller label. Vertices without edges keep their own."""
+    weight, ties to the smaller label. Vertices without edges keep their own.
+
+    Updating every vertex at once can swap labels back and forth forever on a
+    bipartite graph. When ``side`` names a column of ``vertices``, rounds
+    alternate between its values and only that side's vertices update, the
+    semi-synchronous scheme that settles on bipartite graphs (Cordasco and
+    Gargano, 2010). Stops when a full cycle of sides changes nothing.
+    """
     spark = vertices.sparkSession
     checkpoint_root(spark)
     adj = weighted_adjacency(edges).repartition("dst").checkpoint()
-    labels = vertices.select("key", F.col("key").alias("label")).distinct().checkpoint()
-    for _ in range(rounds):
+    sides = [None] if side is None else sorted(
+        r[0] for r in vertices.select(side).distinct().collect())  # a handful of side values
+    cols = ["key", "label"] + ([side] if side else [])
+    labels = vertices.select("key", F.col("key").alias("label"), *([side] if side else [])).distinct().checkpoint()
+    quiet = 0
+    for i in range(rounds):
+        turn = sides[i % len(sides)]
         votes = adj.join(labels.select(F.col("key").alias("dst"), "label"), "dst").groupBy("src", "label").agg(
             F.sum("w").alias("sw"))
         best = votes.groupBy("src").agg(F.max("sw").alias("sw"))
         chosen = votes.join(best, ["src", "sw"]).groupBy("src").agg(F.min("label").alias("new"))
+        movable = F.lit(True) if turn is None else (F.col(side) == F.lit(turn))
         nxt = labels.join(chosen.withColumnRenamed("src", "key"), "key", "left").select(
-            "key", F.coalesce("new", "label").alias("label")).checkpoint()
-        if nxt.join(labels, ["key", "label"], "left_anti").isEmpty():
-            labels = nxt
-            break
+            "key", F.when(movable, F.coalesce("new", "label")).otherwise(F.col("label")).alias("label"),
+            *([side] if side else [])).select(*cols).checkpoint()
+        changed = not nxt.join(labels, ["key", "label"], "left_anti").isEmpty()
         labels = nxt
-    return labels
+        quiet = 0 if changed else quiet + 1
+        if quiet >= len(sides):
+            break
+    return labels.select("key", "label")

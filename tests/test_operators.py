@@ -196,3 +196,16 @@ def test_csv_sink_round_trip_keeps_awkward_text(spark, tmp_path):
     assert back == sorted(rows)
     assert write_csv(df.limit(0), str(tmp_path / "empty")) == 0
     assert read_csv_by_name(spark, str(tmp_path / "empty"), USER.struct()).count() == 0
+
+
+def test_label_propagation_settles_on_bipartite_graph(spark):
+    # Two made-up user/product clusters joined by one light edge.
+    rows = [("u:a", "p:x"), ("u:a", "p:y"), ("u:b", "p:x"), ("u:b", "p:y"),
+            ("u:c", "p:z"), ("u:c", "p:w"), ("u:d", "p:z"), ("u:d", "p:w"), ("u:d", "p:y")]
+    e = spark.createDataFrame(rows, "a string, b string")
+    keys = sorted({k for r in rows for k in r})
+    v = spark.createDataFrame([(k, k[0]) for k in keys], "key string, side string")
+    labels = {r.key: r.label for r in A.label_propagation(v, e, rounds=30, side="side").collect()}
+    again = {r.key: r.label for r in A.label_propagation(v, e, rounds=31, side="side").collect()}
+    assert labels == again  # settled, not oscillating
+    assert labels["u:a"] == labels["u:b"] and labels["u:c"] == labels["u:d"]
