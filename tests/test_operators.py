@@ -209,3 +209,21 @@ def test_label_propagation_settles_on_bipartite_graph(spark):
     again = {r.key: r.label for r in A.label_propagation(v, e, rounds=31, side="side").collect()}
     assert labels == again  # settled, not oscillating
     assert labels["u:a"] == labels["u:b"] and labels["u:c"] == labels["u:d"]
+
+
+def test_endpoint_delivery_raises_on_error_reply(spark):
+    from tablegraph.sinks.endpoint import push_documents
+
+    docs = spark.createDataFrame([("vertex", "User", '{"vertices":{}}', 2), ("edge", "Transaction", "{}", 3)],
+                                 "kind string, type_name string, json string, entities long")
+
+    def accept(url, body, headers, params):
+        return 200, '{"error": false}'
+
+    def refuse(url, body, headers, params):
+        return 500, "stand-in failure for the test"
+
+    sent = push_documents(docs, "http://endpoint.invalid", send=accept).collect()
+    assert sorted((r.type_name, r.entities, r.status) for r in sent) == [("Transaction", 3, 200), ("User", 2, 200)]
+    with pytest.raises(Exception, match="refused with status 500"):
+        push_documents(docs, "http://endpoint.invalid", send=refuse).collect()
