@@ -28,40 +28,60 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _with_minimum(pairs: DataFrame, total: int) -> DataFrame:
+    """(u, v, m): every pair with the smallest ``v`` of its ``u``.
+
+    A hub's pairs would all meet in one task of an ordinary join, so the
+    minima of vertices with over a thousandth of the pairs (a thousand of them
+    at most) travel to the pairs instead.
+    """
+    minima = pairs.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+    hubs = minima.where(F.col("n") * 1000 > total).select("u", "m")
+    near = pairs.join(F.broadcast(hubs), "u", "left")
+    rest = near.where("m IS NULL").select("u", "v").join(minima.select("u", "m"), "u")
+    return near.where("m IS NOT NULL").select("u", "v", "m").unionByName(rest.select("u", "v", "m"))
+
+
+def _large_star(edges: DataFrame, total: int) -> DataFrame:
     both = _both_ways(edges).select(F.col("a").alias("u"), F.col("b").alias("v"))
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return both.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"),
-                                                                    F.col("m").alias("b")).distinct()
+    return _with_minimum(both, 2 * total).where(F.col("v") > F.col("u")).select(
+        F.col("v").alias("a"), F.least("m", "u").alias("b")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, total: int) -> DataFrame:
     # Orient every edge from its larger to its smaller end.
     oriented = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v")
-    m = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    j = oriented.join(m, "u")
-    moved = j.where(F.col("v") != F.col("m")).select(F.col("v").alias("a"), F.col("m").alias("b"))
-    own = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    return moved.unionByName(own).distinct()
+    # The smallest neighbour keeps its edge to u; the others move to it.
+    return _with_minimum(oriented, total).select(
+        F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("a"), F.col("m").alias("b")).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(key, component) for every end of an edge: the smallest key it reaches.
+
+    ``a`` and ``b`` may be of any type that has an order. Runs until a round
+    changes nothing, which a count and a hash of the edges show.
+    """
+    checkpoint_root(edges.sparkSession)
+
+    def state(e: DataFrame) -> tuple:
+        return tuple(e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+    e = edges.select("a", "b").where(F.col("a") != F.col("b")).distinct().checkpoint()
+    before, now = None, state(e)
+    while now != before:
+        e = _small_star(_large_star(e, now[0]), now[0]).checkpoint()
+        before, now = now, state(e)
+    # Each component is now a star around its smallest key.
+    return e.select(F.col("a").alias("key"), F.col("b").alias("component")).union(e.select("b", "b")).distinct()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(key, component, component_size): component is the smallest key of the
     vertex's weakly connected component (binary string order)."""
-    checkpoint_root(vertices.sparkSession)
-    e = edges.select("a", "b").where(F.col("a") != F.col("b")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        if nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty():
-            e = nxt
-            break
-        e = nxt
-    # At convergence each component is a star around its smallest key.
-    labels = e.select(F.col("a").alias("key"), F.col("b").alias("label"))
-    labels = labels.groupBy("key").agg(F.min("label").alias("label"))
+    labels = component_labels(edges)
     out = vertices.select("key").join(labels, "key", "left").select(
-        "key", F.least(F.coalesce("label", "key"), F.col("key")).alias("component")
-    )
+        "key", F.coalesce("component", "key").alias("component"))
     sizes = out.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return out.join(sizes, "component").select("key", "component", "component_size")
 
