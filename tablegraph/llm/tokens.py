@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,50 +21,99 @@ from pyspark.sql import functions as F
 
 from tablegraph.session import work_dir
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class WordEncoder:
     """Encodes texts word by word, each different word once.
 
-    Valid for tokenizers that drop white space and never join across it. The
-    cache starts afresh when it is full, so memory stays bounded.
+    Valid for tokenizers that drop white space and never join across it. Ids of
+    known words lie end to end in one array. Once ``CACHED_WORDS`` are known,
+    further ones are encoded for their batch alone, and a batch that is mostly
+    new starts the cache afresh, so memory stays bounded.
     """
 
     def __init__(self, path: str, end_id: int):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end_id = Tokenizer.from_file(path), end_id
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        names = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(names.values()) + 1, bool)
+        self.closes[[i for name, i in names.items() if suffix and name.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {"": 0}
-        self.ids = [np.zeros(0, np.int32)]
+        self.length, self.ids = np.array([0, 1]), np.array([self.end_id], np.int32)  # the second entry ends a text
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each word, and all ids end to end.
+
+        Words of letters, perhaps with punctuation after them, go through the
+        tokenizer many at a time: their ends show by the tokens that close a
+        word, one for the letters and one for the punctuation. Should these not
+        add up, and for all other words, each word is encoded alone.
+        """
+        stems = [w.rstrip(MARKS) for w in words]
+        plain = np.fromiter(map(str.isalpha, stems), bool, len(words))
+        length, parts = np.zeros(len(words), np.int64), []
+        at = np.flatnonzero(plain)
+        closing = 1 + np.fromiter((stems[i] != words[i] for i in at), np.int64, len(at))
+        for k in range(0, len(at), 5000):
+            some, ends = at[k : k + 5000], np.cumsum(closing[k : k + 5000])
+            ids = np.array(self.tokenizer.encode_batch_fast(
+                [" ".join([words[i] for i in some])], add_special_tokens=False)[0].ids, np.int32)
+            closed = np.flatnonzero(self.closes[ids])
+            if len(closed) == ends[-1] and closed[-1] == len(ids) - 1:
+                length[some] = np.diff(closed[ends - 1], prepend=-1)
+                parts.append(ids)
+            else:
+                plain[some] = False
+        alone = np.flatnonzero(~plain)
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([words[i] for i in alone], add_special_tokens=False)]
+        length[alone] = [len(x) for x in found]
+        order = np.concatenate([np.flatnonzero(plain), alone])
+        ids = np.concatenate([*parts, np.fromiter(chain.from_iterable(found), np.int32)])
+        n = length[order]
+        first = np.zeros(len(words), np.int64)
+        first[order] = np.cumsum(n) - n
+        begins = np.cumsum(length) - length
+        return length, ids[np.repeat(first - begins, length) + np.arange(len(ids))]
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """A list of ids for each text, the end id last; null counts as empty."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        if len(self.known) > CACHED_WORDS:
-            self.forget()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [w for w in words if w not in self.known]
-        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[w] = len(self.ids)
-            self.ids.append(np.array(e.ids, np.int32))
-        # Ids of this batch's words end to end, then gathered in text order.
-        own = [self.ids[self.known[w]] for w in words] + [np.array([self.end_id], np.int32)]
-        length = np.array([len(x) for x in own])
-        first = np.cumsum(length) - length
-        offsets = split.offsets.to_numpy()
-        order = np.insert(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64),
-                          offsets[1:] - offsets[0], len(words))
+        if len(self.known) >= CACHED_WORDS and 2 * len(new) > len(words):
+            self.forget()
+            new = [w for w in words if w]
+        length, ids = (np.concatenate(x) for x in zip((self.length, self.ids), self.encode(new)))
+        known = self.known
+        if len(known) < CACHED_WORDS:
+            self.length, self.ids = length, ids
+        first_new = len(length) - len(new)
+        own = dict(zip(new, range(first_new, len(length))))
+        at_word = np.fromiter((own[w] if w in own else known[w] for w in words), np.int64, len(words))
+        if self.ids is ids:
+            known.update(own)
+        offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
+        order = np.insert(at_word[coded.indices.to_numpy(zero_copy_only=False)], offsets[1:], 1)
         n = length[order]
         ends = np.cumsum(n)
-        at = np.repeat(first[order] - (ends - n), n) + np.arange(ends[-1] if len(ends) else 0)
-        last = offsets[1:] - offsets[0] + np.arange(len(texts))
-        bounds = np.concatenate([[0], ends[last]]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(own)[at]))
+        first = np.cumsum(length) - length
+        at = np.repeat(first[order] - (ends - n), n) + np.arange(n.sum())
+        bounds = np.concatenate([[0], ends[offsets[1:] + np.arange(len(texts))]])
+        return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids[at]))
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str, end_id: int) -> WordEncoder:
+    """Kept by the Python worker from one task to the next."""
+    return WordEncoder(path, end_id)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id_col: str = "doc_id",
@@ -76,10 +127,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer), end_id)
+        encode = _encoder(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer), end_id)
         for b in batches:
-            for at in range(0, len(b), 500):
-                part = b.slice(at, 500)
+            for at in range(0, len(b), 1000):
+                part = b.slice(at, 1000)
                 ids = encode(part.column(1))
                 yield pa.RecordBatch.from_arrays([part.column(0), pc.list_value_length(ids), ids],
                                                  ["doc_id", "n_tokens", "ids"])
