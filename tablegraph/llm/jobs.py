@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegraph.llm import decontaminate, languages, mixing, simhash, tokens
+from tablegraph.llm import decontaminate, languages, licences, mixing, private, simhash, tokens, warc
 from tablegraph.session import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 
 
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in every document; ``licence`` is the best match."""
+    found = licences.scan_licences(read_table(spark, folder, "documents").select("doc_id", "text"))
+    best = F.array_max(F.transform("licences", lambda p: F.struct(p["dice"], p["licence"])))
+    return found.select("doc_id", best["licence"].alias("licence"), best["dice"].alias("dice"), "licences")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose 3-word SimHash differs in at most two bits."""
     return simhash.simhash_groups(read_table(spark, folder, "documents"), shingle=3, max_distance=2)
@@ -42,3 +49,26 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written as web archives, as the archives give them back."""
+    return warc.archive_pages(read_table(spark, folder, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by rule, and all spans."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = private.find_private_data(docs, private.fit_private_data()).select("doc_id", "private")
+
+    def listed(keep) -> Column:
+        return F.array_join(F.transform(F.filter("private", keep), lambda s: F.concat_ws(
+            ":", s["kind"], s["start"], s["end_"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("private", lambda s: s["by_rule"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")),
+                        F.sha2(listed(lambda s: s["by_rule"]), 256).alias("base_sha256"),
+                        listed(lambda s: F.lit(True)).alias("spans"))
