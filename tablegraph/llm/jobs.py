@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegraph.llm import decontaminate, languages, licences, mixing, private, simhash, tokens, warc
+from tablegraph.llm import decontaminate, languages, licences, mixing, private, quality, simhash, tokens, warc
 from tablegraph.session import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word statistics of every document, and whether it is fit for training."""
+    return quality.judge_quality(read_table(spark, folder, "documents"))
+
+
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices in every document; ``licence`` is the best match."""
     found = licences.scan_licences(read_table(spark, folder, "documents").select("doc_id", "text"))
