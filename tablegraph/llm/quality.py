@@ -64,7 +64,7 @@ def _distance() -> Column:
     return sum(s * s for s in sums)
 
 
-def _estimate(moments: DataFrame, key: list[str]) -> DataFrame:
+def _estimate(moments: DataFrame) -> DataFrame:
     """Means m, inverse Cholesky factor w and log determinant from summed moments."""
     mean = {f"m{i}": F.col(f"s{i}") / F.col("n") for i in DIM}
     cov = {f"c{i}{j}": F.col(f"p{i}{j}") / F.col("n") - F.col(f"m{i}") * F.col(f"m{j}") + (
@@ -79,7 +79,7 @@ def _estimate(moments: DataFrame, key: list[str]) -> DataFrame:
         for j in range(i + 1):
             out = out.withColumn(f"w{i}{j}", 1 / F.col(f"l{i}{i}") if i == j else -sum(
                 F.col(f"l{i}{k}") * F.col(f"w{k}{j}") for k in range(j, i)) / F.col(f"l{i}{i}"))
-    return out.select(*key, *(f"m{i}" for i in DIM), *(f"w{i}{j}" for i in DIM for j in range(i + 1)),
+    return out.select("group", *(f"m{i}" for i in DIM), *(f"w{i}{j}" for i in DIM for j in range(i + 1)),
                       (2 * sum(F.log(f"l{i}{i}") for i in DIM)).alias("log_det"))
 
 
@@ -89,16 +89,31 @@ def _moments(rows: DataFrame, key: list[str]) -> DataFrame:
         *(F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"p{i}{j}") for i in DIM for j in range(i + 1)))
 
 
+def _first_guess(vectors: DataFrame) -> DataFrame:
+    """Medians, and the distance to the nearer quartile as each deviation.
+
+    Outliers on one side hardly move either, while they would draw a mean
+    towards them so far that no concentration step gets away again.
+    """
+    parts = vectors.groupBy("group").agg(*(
+        F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in DIM))
+    near = {i: F.greatest(F.least(F.col(f"q{i}")[1] - F.col(f"q{i}")[0], F.col(f"q{i}")[2] - F.col(f"q{i}")[1]),
+                          F.lit(VECTOR[i][2])) for i in DIM}
+    return parts.select("group", *(F.col(f"q{i}")[1].alias(f"m{i}") for i in DIM),
+                        *((1 / near[i] if i == j else F.lit(0.0)).alias(f"w{i}{j}") for i in DIM for j in range(i + 1)),
+                        F.lit(float("inf")).alias("log_det"))
+
+
 def robust_estimates(vectors: DataFrame, settled: float = 0.01) -> DataFrame:
     """(group, m, w, log_det): a minimum-covariance-determinant estimate per group.
 
-    Starts from all of a group's rows and repeats concentration steps: keep the
+    Starts from medians and quartiles and repeats concentration steps: keep the
     closest half, estimate anew. One aggregation a step sums the moments in
     narrow bins of distance; the bins that make up the closest half are added
     up, so no row is sorted. Ends when no group's log determinant falls by more
     than ``settled``; the determinants have a floor, so that always comes.
     """
-    now = stored(_estimate(_moments(vectors, ["group"]), ["group"]), "quality-estimate")
+    now = stored(_first_guess(vectors), "quality-estimate")
     upward = Window.partitionBy("group").orderBy("bin")
     while True:
         placed = vectors.join(now, "group").withColumn("bin", F.floor(32 * F.log(_distance() + 1e-3)))
@@ -106,7 +121,7 @@ def robust_estimates(vectors: DataFrame, settled: float = 0.01) -> DataFrame:
             "below": F.sum("n").over(upward) - F.col("n"), "all": F.sum("n").over(Window.partitionBy("group"))})
         half = bins.where(2 * F.col("below") < F.col("all")).groupBy("group").agg(
             *(F.sum(c).alias(c) for c in bins.columns if c not in ("group", "bin", "below", "all")))
-        new = stored(_estimate(half, ["group"]), "quality-estimate")
+        new = stored(_estimate(half), "quality-estimate")
         fell = new.join(now.select("group", F.col("log_det").alias("before")), "group").where(
             F.col("before") - F.col("log_det") > settled)
         now = new
