@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegraph.llm import decontaminate, languages, licences, mixing, private, quality, simhash, tokens, warc
+from tablegraph.llm import decontaminate, languages, licences, mixing, private, quality, repeats, simhash, tokens, warc
 from tablegraph.session import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -23,6 +23,11 @@ def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", best["licence"].alias("licence"), best["dice"].alias("dice"), "licences")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that repeat."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents"), length=200)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose 3-word SimHash differs in at most two bits."""
     return simhash.simhash_groups(read_table(spark, folder, "documents"), shingle=3, max_distance=2)
