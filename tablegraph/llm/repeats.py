@@ -25,7 +25,8 @@ from tablegraph.llm.common import stored
 from tablegraph.llm.suffixes import repeated_starts
 
 PIECE = 32
-CROWD = 2000
+#: Places of one anchor that a shard takes: some 20 MB of text, sorted in seconds.
+CROWD = 50_000
 BODY_ROWS = 5000
 
 
