@@ -29,15 +29,15 @@ class WordEncoder:
     """Encodes texts word by word, each different word once.
 
     Valid for tokenizers that drop white space and never join across it. Ids of
-    known words lie end to end in one array. Once ``CACHED_WORDS`` are known,
+    known words lie end to end in one array. Once ``cached_words`` are known,
     further ones are encoded for their batch alone, and a batch that is mostly
     new starts the cache afresh, so memory stays bounded.
     """
 
-    def __init__(self, path: str, end_id: int):
+    def __init__(self, path: str, end_id: int, cached_words: int = CACHED_WORDS):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.end_id = Tokenizer.from_file(path), end_id
+        self.tokenizer, self.end_id, self.most = Tokenizer.from_file(path), end_id, cached_words
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         names = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(names.values()) + 1, bool)
@@ -88,12 +88,12 @@ class WordEncoder:
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [w for w in words if w not in self.known]
-        if len(self.known) >= CACHED_WORDS and 2 * len(new) > len(words):
+        if len(self.known) >= self.most and 2 * len(new) > len(words):
             self.forget()
             new = [w for w in words if w]
         length, ids = (np.concatenate(x) for x in zip((self.length, self.ids), self.encode(new)))
         known = self.known
-        if len(known) < CACHED_WORDS:
+        if len(known) < self.most:
             self.length, self.ids = length, ids
         first_new = len(length) - len(new)
         own = dict(zip(new, range(first_new, len(length))))
@@ -111,26 +111,28 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str, end_id: int) -> WordEncoder:
+def _encoder(path: str, end_id: int, cached_words: int) -> WordEncoder:
     """Kept by the Python worker from one task to the next."""
-    return WordEncoder(path, end_id)
+    return WordEncoder(path, end_id, cached_words)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id_col: str = "doc_id",
-                 text_col: str = "text", row_group_bytes: int = 32 << 20) -> None:
+                 text_col: str = "text", row_group_bytes: int = 32 << 20, cached_words: int = CACHED_WORDS) -> None:
     """Writes (doc_id, n_tokens, ids) under ``path``, documents in ascending id order.
 
     ``tokenizer`` is a file path every executor can read; a relative one is
     looked up in the folder that TOKENIZER_DIR names there. Null texts are
     empty and get the end id alone. Repeated and null ids keep their rows,
-    nulls first.
+    nulls first. A Python worker holds about 100 MB of its own and 100 MB for
+    every 200,000 ``cached_words``; fewer take more CPU time.
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer), end_id)
+        encode = _encoder(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer), end_id, cached_words)
+        rows = max(1, cached_words // 500)
         for b in batches:
-            for at in range(0, len(b), 1000):
-                part = b.slice(at, 1000)
+            for at in range(0, len(b), rows):
+                part = b.slice(at, rows)
                 ids = encode(part.column(1))
                 yield pa.RecordBatch.from_arrays([part.column(0), pc.list_value_length(ids), ids],
                                                  ["doc_id", "n_tokens", "ids"])
@@ -174,10 +176,11 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         "n_tokens", "ids_crc32")
 
 
-def tokenize_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, path: str | None = None) -> DataFrame:
+def tokenize_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, path: str | None = None,
+                       cached_words: int = CACHED_WORDS) -> DataFrame:
     """Writes the documents' tokens (to a new folder unless ``path`` is given)
     and returns what ``read_tokens`` finds there."""
     spark = docs.sparkSession
     path = path or work_dir(spark, "tokens")
-    write_tokens(docs, path, tokenizer, end_id)
+    write_tokens(docs, path, tokenizer, end_id, cached_words=cached_words)
     return read_tokens(spark, path)

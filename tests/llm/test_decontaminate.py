@@ -44,9 +44,10 @@ def test_hits_equal_a_plain_search(spark, odd_docs, max_set):
     assert sorted((str(r.doc_id), str(r.n_words), str(r.n_hit), sorted(r["items"])) for r in got) == expected
 
 
-def test_removal_keeps_clean_rows_and_their_columns(spark, odd_docs):
+@pytest.mark.parametrize("max_set", [0, 50_000])
+def test_removal_keeps_clean_rows_and_their_columns(spark, odd_docs, max_set):
     items = spark.createDataFrame([(1, "fox jumps over the lazy dog again")], "item_id long, text string")
-    left = decontaminate.remove_contaminated(odd_docs, items)
+    left = decontaminate.remove_contaminated(odd_docs, items, max_set=max_set)
     assert left.columns == odd_docs.columns
     assert left.where("text LIKE '%fox%'").count() == 0 and left.count() == odd_docs.count() - 4
     assert decontaminate.remove_contaminated(odd_docs, items.limit(0)).count() == odd_docs.count()

@@ -13,14 +13,13 @@ from tokenizers import Tokenizer
 FILE = "word_bpe_49k.json"
 
 
-def test_words_one_by_one_give_the_ids_of_the_whole_text(sf_small, monkeypatch):
+def test_words_one_by_one_give_the_ids_of_the_whole_text(sf_small):
     texts = pq.read_table(f"{sf_small}/documents.parquet")["text"].to_pylist()[:300]
     texts += ["", None, " a  b\x0bc\x1cd　e f ", "it's we'll 'sx <|endoftext|> x<|startoftext|>y", "é ́ Ǆ İ ß 😀"]
     path = os.path.join(os.environ["TOKENIZER_DIR"], FILE)
     plain = Tokenizer.from_file(path)
     expected = [[*plain.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
-    monkeypatch.setattr(tokens, "CACHED_WORDS", 1000)
-    encode = tokens.WordEncoder(path, 1)
+    encode = tokens.WordEncoder(path, 1, cached_words=1000)
     got = [x for at in range(0, len(texts), 50) for x in encode(pa.array(texts[at:at + 50], pa.string())).to_pylist()]
     assert got == expected
 
