@@ -42,7 +42,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Writes the token files and lists the documents in them."""
-    return tokens.tokenize_documents(docs, TOKENIZER, cached_words=200_000)
+    return tokens.tokenize_documents(docs, TOKENIZER, cached_words=60_000)
 
 
 STAGES = [
