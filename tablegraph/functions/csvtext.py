@@ -12,8 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field after the start of the record or a comma: either a quoted field
-# (inner quotes doubled) or a run of non-comma characters, possibly empty.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# (inner quotes doubled) or a run of non-comma characters, possibly empty. The
+# possessive runs never go back, so a field may be of any length.
+FIELD_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def quote_count(line: Column) -> Column:

@@ -174,11 +174,13 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
                 F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0]
             if change is not None and change < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} steps")
     norm.unpersist()
     return cur.unionByName(isolated)
 
 
-def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 20,
+def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 1000,
                       side: str | None = None) -> DataFrame:
     """(key, label): each round a vertex takes the label of greatest neighbour
     weight, ties to the smaller label. Vertices without edges keep their own.
@@ -187,7 +189,8 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 20,
     bipartite graph. When ``side`` names a column of ``vertices``, rounds
     alternate between its values and only that side's vertices update, the
     semi-synchronous scheme that settles on bipartite graphs (Cordasco and
-    Gargano, 2010). Stops when a full cycle of sides changes nothing.
+    Gargano, 2010). Stops when a full cycle of sides changes nothing, and
+    raises if that takes more than ``rounds``.
     """
     spark = vertices.sparkSession
     checkpoint_root(spark)
@@ -211,5 +214,5 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 20,
         labels = nxt
         quiet = 0 if changed else quiet + 1
         if quiet >= len(sides):
-            break
-    return labels.select("key", "label")
+            return labels.select("key", "label")
+    raise RuntimeError(f"labels still change after {rounds} rounds")

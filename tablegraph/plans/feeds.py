@@ -384,21 +384,26 @@ def apply_product_feed(products: DataFrame, lines: DataFrame) -> DataFrame:
     return upsert(products, typed_products(winning_lines(accepted, ["product_id"])), ["product_id"])
 
 
-def redelivered(lines: DataFrame, content: list[str]) -> DataFrame:
-    """Files whose lines repeat an earlier file exactly: (file_name, original_file, lines).
-
-    Files are grouped by a content fingerprint (line count and two
-    independent 64-bit XORs of per-line hashes), the earliest file of a group
-    is the original, and each candidate is then confirmed line by line, so a
-    hash collision can never drop a file.
-    """
+def fingerprints(lines: DataFrame, content: list[str]) -> DataFrame:
+    """(file_name, received_at, lines, _h1, _h2): each file's line count and two
+    independent 64-bit XORs of its line hashes, which tell contents apart."""
     fields = [F.col("line_no"), *[F.coalesce(F.col(c), F.lit("\u0000null")) for c in content]]
-    prints = lines.groupBy("file_name").agg(
+    return lines.groupBy("file_name").agg(
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("lines"),
         F.bit_xor(F.xxhash64(*fields)).alias("_h1"),
         F.bit_xor(F.xxhash64(F.lit("second"), *fields)).alias("_h2"),
     )
+
+
+def redelivered(lines: DataFrame, content: list[str]) -> DataFrame:
+    """Files whose lines repeat an earlier file exactly: (file_name, original_file, lines).
+
+    Files are grouped by fingerprint, the earliest file of a group is the
+    original, and each candidate is then confirmed line by line, so a hash
+    collision can never drop a file.
+    """
+    prints = fingerprints(lines, content)
     first = F.min(F.struct("received_at", "file_name")).over(Window.partitionBy("lines", "_h1", "_h2"))
     cands = prints.withColumn("_orig", first["file_name"]).where(F.col("_orig") != F.col("file_name"))
     cands = cands.select("file_name", F.col("_orig").alias("original_file"), "lines")

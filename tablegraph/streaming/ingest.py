@@ -3,12 +3,11 @@
 Each landed file is one Parquet file in a landing folder; the file source
 picks files up in order of arrival, ``max_files`` at a time. Every
 micro-batch runs through ``foreachBatch`` and appends what it changed to
-change-log tables under ``<root>/<name>/batch=<id>``, then moves a small
-pointer to that batch id. A batch writes only its own changes, so the cost
-of a batch follows the batch, not the history. A restarted stream replays
-the batch its checkpoint had not committed: the batch rewrites its own
-folder, and readers only see batches up to the pointer, so each file counts
-exactly once. The current state is a grouped read of the log: per key, the
+change-log tables under ``<root>/<name>/batch=<id>``, then adds one small
+file that marks the batch complete. A restarted stream replays the batch its
+checkpoint had not committed: the batch rewrites its own folder, and readers
+only see batches marked complete, so each file counts exactly once wherever
+the stream was stopped. The current state is a grouped read of the log: per key, the
 change last in line order (received_at, file_name, line_no). Because that
 order travels with every row, the result does not depend on how files are
 grouped into batches.
@@ -45,11 +44,16 @@ class ChangeLog:
         self.root = root.rstrip("/")
 
     def committed(self) -> int | None:
+        """The last batch whose changes were all written, if there is one."""
         try:
-            row = self.spark.read.json(f"{self.root}/_latest").first()
+            return self.spark.read.schema("batch_id long").json(f"{self.root}/commits").agg(F.max("batch_id")).first()[0]
         except AnalysisException:
             return None
-        return None if row is None else int(row["batch_id"])
+
+    def commit(self, batch_id: int) -> None:
+        """Mark a batch complete by one more file; earlier marks are never touched."""
+        self.spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("append").json(
+            f"{self.root}/commits")
 
     def read(self, name: str, empty: DataFrame, keep_batch: bool = False) -> DataFrame:
         """All committed changes of ``name``; ``empty`` gives the schema when there are none."""
@@ -66,8 +70,7 @@ class ChangeLog:
     def append(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("overwrite") \
-            .json(f"{self.root}/_latest")
+        self.commit(batch_id)
 
 
 def landed_files(spark: SparkSession, landing: str, schema: T.StructType, max_files: int) -> DataFrame:
@@ -132,15 +135,6 @@ _EDGE_LOG = (f"user_id string, product_id string, txn_id string, amount double,
 _PRINTS = "file_name string, received_at timestamp, lines long, _h1 long, _h2 long"
 
 
-def _fingerprints(batch: DataFrame) -> DataFrame:
-    fields = [F.col("line_no"), *[F.coalesce(F.col(c), F.lit("\u0000null")) for c in feeds.PURCHASE_CONTENT]]
-    return batch.groupBy("file_name").agg(
-        F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("lines"),
-        F.bit_xor(F.xxhash64(*fields)).alias("_h1"),
-        F.bit_xor(F.xxhash64(F.lit("second"), *fields)).alias("_h2"),
-    )
-
-
 def purchase_feed_stream(spark: SparkSession, landing: str, schema: T.StructType, users: DataFrame,
                          products: DataFrame, root: str, max_files: int = 64) -> tuple[DataFrame, DataFrame]:
     """Ingest landed Transaction files into the edge table; return (edges, backlog).
@@ -164,7 +158,7 @@ def purchase_feed_stream(spark: SparkSession, landing: str, schema: T.StructType
         return df.join(u, "user_id", "left_semi").join(p, "product_id", "left_semi")
 
     def step(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        mine = _fingerprints(batch)
+        mine = feeds.fingerprints(batch, feeds.PURCHASE_CONTENT)
         first = F.min(F.struct("received_at", "file_name")).over(Window.partitionBy("lines", "_h1", "_h2"))
         mine = mine.withColumn("_first", first["file_name"])
         seen_before = log.read("fingerprints", empty_prints).select("lines", "_h1", "_h2").distinct()
@@ -200,9 +194,10 @@ def purchase_feed_stream(spark: SparkSession, landing: str, schema: T.StructType
 
 def first_arrival_stream(spark: SparkSession, landing: str, schema: T.StructType, root: str,
                          max_files: int = 64) -> DataFrame:
-    """Per edge identity, the first line in (received_at, file_name, line_no)
-    order; lines with an empty id are dropped. Each batch logs only its own
-    first lines, so a restart or a resent file never adds a second one."""
+    """Per edge identity, the line that arrived first, and within a batch the
+    first in (received_at, file_name, line_no) order; lines with an empty id
+    are dropped. A batch logs only identities that no earlier batch had, so a
+    restart or a resent file never adds a second line."""
     log = ChangeLog(spark, root)
     empty = spark.createDataFrame([], f"user_id string, product_id string, txn_id string, file_name string, "
                                       f"line_no int, amount string, txn_timestamp string, _ord {_ORD_TYPE}")
@@ -211,10 +206,12 @@ def first_arrival_stream(spark: SparkSession, landing: str, schema: T.StructType
     def step(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         ok = ~is_empty(F.col("txn_id")) & ~is_empty(F.col("user_id")) & ~is_empty(F.col("product_id"))
         lines = batch.where(ok).withColumn("_ord", _order()).select(*empty.columns)
-        return {"first": first_per_key(lines, TRANSACTION.key, ascending)}
+        seen = log.read("first", empty).select(*TRANSACTION.key)
+        return {"first": first_per_key(lines, TRANSACTION.key, ascending).join(seen, TRANSACTION.key, "left_anti")
+                .select(*empty.columns)}
 
     run(landed_files(spark, landing, schema, max_files), _once(log, step), f"{root}/_checkpoint")
-    return first_per_key(log.read("first", empty), TRANSACTION.key, ascending).drop("_ord")
+    return log.read("first", empty).drop("_ord")
 
 
 # --------------------------------------------------------- quality monitor

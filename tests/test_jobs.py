@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import csv
+import datetime as dt
 import io
 import json
 import math
@@ -127,6 +128,46 @@ def test_refresh_second_run_changes_nothing(spark, sf_tiny):
     assert r1["User"].rows_after == len(users)
 
 
+def test_resend_in_a_later_refresh_changes_nothing(spark):
+    from tablegraph.plans.commerce import PRODUCT, USER, Sources
+    from tablegraph.plans.store import GraphStore
+    from tablegraph.session import work_dir
+
+    # A made-up graph of one edge, and three made-up files that change it.
+    day = dt.datetime(2025, 1, 1)
+    landed = "file_name string, line_no int, received_at timestamp, "
+    no_users = spark.createDataFrame([], landed + "user_id string, username string, email string, created_at string")
+    no_products = spark.createDataFrame([], landed + "product_id string, category string, price string, created_at string")
+    store = GraphStore(spark, work_dir(spark, "t-resend"))
+    loads.build_graph(store, Sources(
+        spark.createDataFrame([("u1", "n", "e@x", day)], USER.struct()),
+        spark.createDataFrame([("p1", "c", 1.0, day)], PRODUCT.struct()),
+        spark.createDataFrame([("t1", "u1", "p1", 5.0, day)], "txn_id string, user_id string, product_id string, "
+                                                              "amount double, txn_timestamp timestamp")))
+    amounts = []
+    for k, (name, amount) in enumerate([("a.csv", "10"), ("b.csv", "20"), ("a_again.csv", "10")]):
+        lines = spark.createDataFrame(
+            [(name, 1, day + dt.timedelta(days=k), "t1", "u1", "p1", amount, "2025-01-01T00:00:00Z")],
+            landed + "txn_id string, user_id string, product_id string, amount string, txn_timestamp string")
+        after = GraphStore(spark, work_dir(spark, f"t-resend-{k}"))
+        loads.refresh_graph(store, after, no_users, no_products, lines).collect()
+        store = after
+        amounts.append(store.read("Transaction").first().amount)
+    assert amounts == [10.0, 20.0, 20.0]
+
+
+def test_bulk_load_reports_files_without_records_and_keeps_the_last_per_id(spark, tmp_path):
+    # Made-up export files: one with a repeated id, one with only a header.
+    lines = spark.createDataFrame([
+        ("export/users/a.csv", 1, "id,name,mail,at"), ("export/users/a.csv", 2, "u1,old,,2025-01-01T00:00:00Z"),
+        ("export/users/a.csv", 3, "u1,new,,2025-01-01T00:00:00Z"), ("export/users/b.csv", 1, "id,name,mail,at"),
+    ], "file_name string, line_no int, line string")
+    mapping = {"export/users/": csv_jobs.POSITIONAL_MAPPING["export/users/"]}
+    report = csv_jobs.bulk_load(lines, mapping, str(tmp_path / "loaded"))
+    assert sorted(map(tuple, report.collect())) == [("export/users/a.csv", 2, 2, 0), ("export/users/b.csv", 0, 0, 0)]
+    assert [r.username for r in spark.read.parquet(str(tmp_path / "loaded" / "User")).collect()] == ["new"]
+
+
 def test_sketches_within_bounds(spark, sf_small):
     con = duck(sf_small)
     exact = dict(con.execute(graph_jobs.EDGES_SQL + """

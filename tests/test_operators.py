@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,19 +112,22 @@ def test_vertex_view_keeps_same_id_of_two_types(spark):
 
 def test_number_and_timestamp_rules(spark):
     df = spark.createDataFrame([(" 7.5 ", "2025-03-01T12:00:00.000+02:00"), ("NaN", "2025-02-30T10:00:00Z"),
-                                ("1,299.00", ""), ("0.0125e3", "2025-03-01T10:00:00Z"), (None, None)],
-                               "n string, t string")
+                                ("1,299.00", ""), ("0.0125e3", "2025-03-01T10:00:00Z"), (None, None),
+                                ("12\n", "2025-03-01T10:00:00Z\n")], "n string, t string")
     got = df.select(C.finite_number("n").alias("v"), C.iso_timestamp("t").alias("ts")).collect()
-    assert [r.v for r in got] == [7.5, None, None, 12.5, None]
+    assert [r.v for r in got] == [7.5, None, None, 12.5, None, None] and got[5].ts is None
     assert got[0].ts == got[3].ts == dt.datetime(2025, 3, 1, 10, 0)
     assert [r.ts for r in got[1:3]] == [None, None]
 
 
 def test_csv_field_split(spark):
     # Made-up records exercising quoting rules.
-    df = spark.createDataFrame([('a,"b,c",""',), ('"he said ""hi""",,x',), ('"two\nlines",z',)], "r string")
+    long = "x" * 100_000
+    df = spark.createDataFrame([('a,"b,c",""',), ('"he said ""hi""",,x',), ('"two\nlines",z',), (",a,b",), ("a,",),
+                                (f'"{long}""",{long}',)], "r string")
     got = [r.f for r in df.select(X.split_record(F.col("r")).alias("f")).collect()]
-    assert got == [["a", "b,c", ""], ['he said "hi"', "", "x"], ["two\nlines", "z"]]
+    assert got == [["a", "b,c", ""], ['he said "hi"', "", "x"], ["two\nlines", "z"], ["", "a", "b"], ["a", ""],
+                   [long + '"', long]]
 
 
 def test_documents_parse_back_and_waves(spark):
@@ -177,6 +182,9 @@ def test_store_checks_key_and_schema(spark, tmp_path):
     with pytest.raises(KeyViolation):
         store.write(PRODUCT, dup)
     assert store.read("Product").count() == 1
+    with pytest.raises(KeyViolation):
+        GraphStore(spark, str(tmp_path / "new")).write(PRODUCT, dup)
+    assert not (tmp_path / "new").exists()  # not even the declaration
     changed = VertexType("Product", "product_id", (Attribute("category", T.IntegerType()),))
     with pytest.raises(SchemaConflict):
         store.declare(changed)
@@ -205,12 +213,20 @@ def test_label_propagation_settles_on_bipartite_graph(spark):
     e = spark.createDataFrame(rows, "a string, b string")
     keys = sorted({k for r in rows for k in r})
     v = spark.createDataFrame([(k, k[0]) for k in keys], "key string, side string")
-    labels = {r.key: r.label for r in A.label_propagation(v, e, rounds=30, side="side").collect()}
-    again = {r.key: r.label for r in A.label_propagation(v, e, rounds=31, side="side").collect()}
-    assert labels == again  # settled, not oscillating
+    labels = {r.key: r.label for r in A.label_propagation(v, e, side="side").collect()}
     assert labels["u:a"] == labels["u:b"] and labels["u:c"] == labels["u:d"]
 
 
+def test_label_propagation_runs_until_settled_or_raises(spark):
+    # A chain hands the smallest label on by one vertex a round.
+    keys = [f"k{k:02d}" for k in range(26)]
+    v = spark.createDataFrame([(k, str(i % 2)) for i, k in enumerate(keys)], "key string, side string")
+    e = spark.createDataFrame(list(zip(keys, keys[1:])), "a string, b string")
+    assert {r.label for r in A.label_propagation(v, e, side="side").collect()} == {"k01"}
+    with pytest.raises(RuntimeError, match="after 3 rounds"):
+        A.label_propagation(v, e, rounds=3, side="side")
+
+
 def test_endpoint_delivery_raises_on_error_reply(spark):
     from tablegraph.sinks.endpoint import push_documents
 
@@ -227,3 +243,24 @@ def test_endpoint_delivery_raises_on_error_reply(spark):
     assert sorted((r.type_name, r.entities, r.status) for r in sent) == [("Transaction", 3, 200), ("User", 2, 200)]
     with pytest.raises(Exception, match="refused with status 500"):
         push_documents(docs, "http://endpoint.invalid", send=refuse).collect()
+    with pytest.raises(Exception, match="reply not accepted"):
+        push_documents(docs, "http://endpoint.invalid", send=lambda *a: (200, '{"error": true}')).collect()
+
+
+def test_edges_are_delivered_after_all_vertices(spark, tmp_path):
+    from tablegraph.sinks.endpoint import push_graph
+
+    # A made-up endpoint, slow with vertices, that refuses edges until it has all four.
+    docs = spark.createDataFrame([("edge", "Transaction", "e", 1)] * 4 + [("vertex", "User", f"v{k}", 1) for k in range(4)],
+                                 "kind string, type_name string, json string, entities long").repartition(8)
+    folder = str(tmp_path)
+
+    def send(url, body, headers, params):
+        if body != b"e":
+            time.sleep(0.3)
+            open(f"{folder}/{body.decode()}", "w").close()
+        known = all(os.path.exists(f"{folder}/v{k}") for k in range(4))
+        return 200, json.dumps({"error": body == b"e" and not known})
+
+    sent = push_graph(docs, "http://endpoint.invalid", f"{folder}/results", send=send)
+    assert sorted(r.kind for r in sent.collect()) == ["edge"] * 4 + ["vertex"] * 4

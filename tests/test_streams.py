@@ -6,6 +6,9 @@ import datetime as dt
 import os
 import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tablegraph.plans import feeds
 from tablegraph.streaming import ingest
 
@@ -15,15 +18,45 @@ USERS = "user_id string, username string, email string, created_at timestamp"
 T0 = dt.datetime(2025, 1, 1)
 
 
-def land(spark, folder, k, rows):
+def land(spark, folder, k, rows, schema=FEED):
     """Write one landed file as its own Parquet file with the k-th arrival time."""
     path = f"{folder}/f{k:03d}"
-    spark.createDataFrame(rows, FEED).coalesce(1).write.parquet(path)
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
     stamp = time.time() - 1000 + 10 * k
     for name in os.listdir(path):
         os.utime(os.path.join(path, name), (stamp, stamp))
 
 
+@pytest.mark.parametrize("stop_at", [0, 1])
+def test_purchase_streams_survive_a_stop_between_writes(spark, tmp_path, monkeypatch, stop_at):
+    # Made-up purchase lines; the second file repeats a line of the first.
+    feed = ("file_name string, line_no int, received_at timestamp, txn_id string, user_id string, "
+            "product_id string, amount string, txn_timestamp string")
+    landing, later = str(tmp_path / "landing"), T0 + dt.timedelta(hours=1)
+    land(spark, landing, 0, [("a.csv", 1, T0, "t1", "u1", "p1", "1.50", "2025-01-01T10:05:00Z")], feed)
+    land(spark, landing, 1, [("b.csv", 1, later, "t2", "u1", "p1", "2.00", "2025-01-01T10:30:00Z"),
+                             ("b.csv", 2, later, "t1", "u1", "p1", "1.50", "2025-01-01T10:05:00Z")], feed)
+    schema = spark.createDataFrame([], feed).schema
+    commit = ingest.ChangeLog.commit
+
+    def stopping(log, batch_id):
+        if batch_id == stop_at:
+            raise RuntimeError("stopped before the batch was marked complete")
+        commit(log, batch_id)
+
+    for stream, expected in (
+        (ingest.hourly_spend_stream, [(dt.datetime(2025, 1, 1, 10), 3, 500)]),
+        (lambda *a, **k: ingest.first_arrival_stream(*a, **k).select("txn_id", "file_name"),
+         [("t1", "a.csv"), ("t2", "b.csv")]),
+    ):
+        root = str(tmp_path / f"state-{len(expected)}")
+        with monkeypatch.context() as patch:
+            patch.setattr(ingest.ChangeLog, "commit", stopping)
+            with pytest.raises(StreamingQueryException):
+                stream(spark, landing, schema, root, max_files=1)
+        assert sorted(map(tuple, stream(spark, landing, schema, root, max_files=1).collect())) == expected
+
+
 def test_vertex_stream_restart_resend_and_refusal(spark, tmp_path):
     # Made-up feed lines for the test.
     users = spark.createDataFrame([("u1", "old", "o@x", T0)], USERS)
