@@ -4,8 +4,9 @@ Any string of ``length`` bytes has an anchor: the smallest hash among its
 32-byte pieces. Equal strings have equal anchors, so text is dealt out by
 anchor and each shard can be searched alone, by suffix sorting. Text whose
 anchor occurs once cannot repeat and stays where it is. An anchor that very many
-places share would overfill a shard; its strings are told apart by their own
-hashes instead, which Spark counts.
+places share would overfill a shard; its text is cut into small blocks instead,
+which Spark counts by their hashes. Only blocks that occur once are taken apart
+further, into their single strings.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from tablegraph.llm.suffixes import repeated_starts
 PIECE = 32
 #: Places of one anchor that a shard takes: some 20 MB of text, sorted in seconds.
 CROWD = 50_000
+BLOCK = 8
 BODY_ROWS = 5000
 
 
@@ -39,16 +41,22 @@ def _extreme(values: np.ndarray, width: int, choose) -> np.ndarray:
     return choose(values[: len(values) - (width - size)], values[width - size :]) if size < width else values
 
 
-def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor of the string from each start, and the anchors of all places that are one."""
-    if len(text) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+def _pieces(text: bytes) -> np.ndarray:
+    """A hash of the piece from each place."""
     h = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
     for k in range(PIECE.bit_length()):
         if k:
             size = 1 << (k - 1)
             h = h[:-size] * np.uint64(0x9E3779B97F4A7C15) + h[size:]
         h = (h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return h
+
+
+def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of the string from each start, and the anchors of all places that are one."""
+    if len(text) < length:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    h = _pieces(text)
     width = length - PIECE + 1
     least = _extreme(h, width, np.minimum)
     # A piece is an anchor if one of the strings around it has it as smallest.
@@ -58,7 +66,8 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _segments(text: bytes, length: int, quiet: np.ndarray, crowded: np.ndarray) -> Iterator[tuple]:
     """(anchor, name, start, body): runs of starts with a common quiet anchor,
-    and single strings (without body) where the anchor is crowded."""
+    and blocks of ``BLOCK`` starts (without anchor) where it is crowded. Blocks
+    are cut at fixed distances from the anchor, so copies are cut alike."""
     own = anchors(text, length)[0]
     begin = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
     end = np.append(begin[1:], len(own))
@@ -66,9 +75,13 @@ def _segments(text: bytes, length: int, quiet: np.ndarray, crowded: np.ndarray)
     for k in np.flatnonzero(np.isin(of, quiet)):
         body = text[begin[k] : end[k] - 1 + length]
         yield int(of[k]), xxhash.xxh3_128_digest(body), int(begin[k]), body
+    pieces = _pieces(text).view(np.int64) if len(crowded) else own
     for k in np.flatnonzero(np.isin(of, crowded)):
-        for at in range(begin[k], end[k]):
-            yield int(of[k]), xxhash.xxh3_128_digest(text[at : at + length]), int(at), None
+        from_anchor = int(np.argmax(pieces[begin[k] : begin[k] + length] == of[k])) % BLOCK
+        cuts = [begin[k], *range(begin[k] + (from_anchor or BLOCK), end[k], BLOCK), end[k]]
+        for at, to in zip(cuts, cuts[1:]):
+            body = text[at : to - 1 + length]
+            yield None, xxhash.xxh3_128_digest(body), int(at), body
 
 
 def _runs(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
@@ -159,13 +172,26 @@ def remove_repeats(docs: DataFrame, length: int = 200, crowd: int = CROWD, id_co
         bodies = ((n, t) for b in batches for n, t in zip(b["name"], b["body"]))
         yield pd.DataFrame(list(search_shard(bodies, length)), columns=["name", "a", "b"])
 
-    sorted_ = segments.where("body IS NOT NULL").select("anchor", "name", "body").repartition("anchor").select(
+    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            out = [(name, n, a, xxhash.xxh3_128_digest(body[a : a + length]))
+                   for name, n, body in zip(b["name"], b["n"], b["body"]) for a in range(len(body) - length + 1)]
+            yield pd.DataFrame(out, columns=["name", "n", "a", "string"])
+
+    sorted_ = segments.where("anchor IS NOT NULL").select("anchor", "name", "body").repartition("anchor").select(
         "name", "body").mapInPandas(search, "name binary, a int, b int")
-    counted = segments.where("body IS NULL").groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
-        "name", F.lit(0).alias("a"), F.lit(length).alias("b"))
-    found = stored(sorted_.unionByName(counted), "repeat-found")
-    spans = segments.select("digest", "name", "start").join(found, "name").groupBy("digest").agg(
-        F.collect_set(F.struct((F.col("start") + F.col("a")).alias("a"), (F.col("start") + F.col("b")).alias("b"))).alias("spans"))
+    blocks = stored(segments.where("anchor IS NULL").groupBy("name").agg(
+        F.count(F.lit(1)).alias("n"), F.any_value("body").alias("body")), "repeat-blocks")
+    singles = stored(blocks.mapInPandas(strings, "name binary, n long, a int, string binary"), "repeat-strings")
+    # A block seen twice repeats as a whole; its strings still count for those of other blocks.
+    again = singles.groupBy("string").agg(F.count(F.lit(1)).alias("m")).where("m > 1").select("string")
+    parts = singles.where("n = 1").join(again, "string").select("name", "a", (F.col("a") + length).alias("b"))
+    whole_blocks = blocks.where("n > 1").select("name", F.lit(0).alias("a"), F.octet_length("body").alias("b"))
+    found = sorted_.unionByName(parts).unionByName(whole_blocks).groupBy("name").agg(
+        F.collect_list(F.struct("a", "b")).alias("inside"))
+    placed = segments.select("digest", "name", "start").join(stored(found, "repeat-found"), "name")
+    spans = placed.groupBy("digest").agg(F.flatten(F.collect_list(F.transform("inside", lambda x: F.struct(
+        (F.col("start") + x["a"]).alias("a"), (F.col("start") + x["b"]).alias("b"))))).alias("spans"))
 
     @F.pandas_udf("n_removed long, n_spans long, kept_sha256 string")
     def removed(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
