@@ -38,7 +38,7 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, files: int | None = None) -> int:
+def write_csv(df: DataFrame, path: str, files: int | None = None, separator: str = ",") -> int:
     """Overwrite ``path`` with headed CSV and return the rows written.
 
     The row count is observed during the write itself, so the data is read
@@ -50,7 +50,7 @@ def write_csv(df: DataFrame, path: str, files: int | None = None) -> int:
     out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if files:
         out = out.coalesce(files)
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**{**WRITE_OPTIONS, "sep": separator}).csv(path)
     return int(obs.get["rows"])
 
 

@@ -9,7 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["users", "products", "purchases", "user_feed", "product_feed", "purchase_feed", "csv_lines"]
+TABLES = ["users", "products", "purchases", "user_feed", "product_feed", "purchase_feed", "csv_lines",
+          "user_updates", "product_updates", "purchase_updates"]
 
 
 def data_root() -> str:
