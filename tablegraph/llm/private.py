@@ -30,9 +30,10 @@ NOT_DIGIT = re.compile(r"[^0-9]+")
 
 #: High-recall candidates of each kind for the trees to judge.
 GENERATORS = (
-    ("email", re.compile(r"(?<![\w.+-])[\w.+-]{1,64}+ ?(?:\(at\)|\[at\]| at ) ?[\w-]{1,63}+ ?(?:\(dot\)|\[dot\]| dot |\.) ?[a-z]{2,12}\b")),
+    ("email", re.compile(r"(?<![\w.+-])[\w.+-]{1,64}+ ?(?:\(at\)|\[at\]| at ) ?[\w-]{1,63}+ ?(?:\(dot\)|\[dot\]| dot |\.) ?"
+                         r"(?:[\w-]{1,63}+(?: ?(?:\(dot\)|\[dot\]) ?| dot | \. |\.))*[a-z]{2,12}\b")),
     ("phone", re.compile(r"(?<![\w+.-])\(?[0-9]{2,5}\)?[ .-]{1,2}[0-9]{2,4}(?:[ .-][0-9]{2,4}){1,3}(?![\w-])")),
-    ("secret", re.compile(r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{16,512}+")),
+    ("secret", re.compile(r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{16,}+")),
     ("iban", re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")),
     ("id_number", re.compile(r"(?<![\w.-])[0-9]{3}[- ][0-9]{2}[- ][0-9]{4}(?![\w-])")),
 )
@@ -44,6 +45,7 @@ CUES = {
 }
 NEUTRAL = ("version", "page", "see", "figure", "the", "and", "of", "commit", "file", "order", "in", "serial", "score", "at")
 CONTEXT = 24
+STRETCH = 48
 
 
 def luhn(digits: str) -> bool:
@@ -82,10 +84,12 @@ def features(kind: str, text: str, start: int, end: int) -> list[float]:
     value, before = text[start:end], text[max(0, start - CONTEXT) : start].lower()
     digits, upper = sum(map(str.isdigit, value)), sum(map(str.isupper, value))
     letters = sum(map(str.isalpha, value))
+    # Distinct characters by stretches, so that a key of any length looks as varied as a short one.
+    varied = sum(len(set(value[k : k + STRETCH])) for k in range(0, len(value), STRETCH))
     changes = sum(a.isdigit() != b.isdigit() for a, b in zip(value, value[1:]))
     return [
         KINDS.index(kind), len(value), digits / len(value), letters / len(value), upper / max(letters, 1),
-        len(set(value)) / len(value), changes / len(value), sum(c in " -.()" for c in value),
+        varied / len(value), changes / len(value), sum(c in " -.()" for c in value),
         float(any(c in before for c in CUES[kind])), float(any(c in before.split()[-2:] for c in NEUTRAL)),
         float(before[-1:] in "\"'=:"), float("dot" in value or "[at]" in value or "(at)" in value),
         float(set(value.lower()) <= set("0123456789abcdef")), digits,

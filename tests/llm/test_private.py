@@ -60,6 +60,21 @@ def test_spans_in_documents(spark, odd_docs):
     assert private.redact(text, [tuple(s) for s in row.private]) == "É 😀 write to [email], token = \"[secret]\" now"
 
 
-@pytest.mark.parametrize("text", ["9" * 200_000, "a" * 200_000, "1." * 100_000, "+" * 100_000, "a@" * 100_000, "A1 " * 70_000])
+@pytest.mark.parametrize("length", [200, 600, 1600, 5000])
+def test_long_keys_are_found_whole(length):
+    model, rng = private.fit_private_data(), random.Random(length)
+    key = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=length))
+    text = f'the private key = "{key}" is made up'
+    assert private.redact(text, model.spans(text)) == 'the private key = "[secret]" is made up'
+
+
+def test_addresses_with_several_domain_labels_are_found_whole():
+    model = private.fit_private_data()
+    for address in ("ann [at] mail [dot] example [dot] com", "ann.lee at mail dot dept dot example dot com", "ann.lee(at)mail[dot]example[dot]com"):
+        text = f"contact: {address}. please write soon"
+        assert private.redact(text, model.spans(text)) == "contact: [email]. please write soon"
+
+
+@pytest.mark.parametrize("text", ["a at b" + " dot 1" * 30_000, "a at b.1" * 30_000, "9" * 200_000, "a" * 200_000, "1." * 100_000, "+" * 100_000, "a@" * 100_000, "A1 " * 70_000])
 def test_long_runs_take_linear_time(text):
     private.fit_private_data(500).spans(text)
