@@ -3,7 +3,8 @@
 Texts become TF-IDF vectors over hashed letter trigrams. The vectors of each
 language's sample are grouped into a few clusters; a text takes the language of
 the centroid with the highest cosine, and is rejected when even that centroid
-is farther than its own sample ever was.
+is farther than its own sample ever was. Short texts lie farther from every
+centroid, so their limits are learnt from pieces of the sample as short as they.
 """
 
 from __future__ import annotations
@@ -22,10 +23,25 @@ LETTER = re.compile(r"[^\W\d_]")
 LETTERS_ONLY = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 
 
+#: Trigrams of the pieces that teach the limits of short texts.
+LENGTHS = (4, 8, 16, 32, 64, 128, 192)
+#: Up to so many pieces of each length come from one text, and this share of them may lie below the limit.
+PIECES, MISSED = 4, 0.002
+
+
+def letters(text: str | None) -> bytes:
+    """The text's letters in lower case, one blank between words and around them."""
+    raw = (text or "").lower().encode("utf-8", "replace").translate(LETTERS_ONLY)
+    return b" " + b" ".join(raw.split()) + b" "
+
+
 def trigram_counts(text: str | None) -> np.ndarray:
     """Counts of hashed byte trigrams over the whole text, blanks between words."""
-    raw = (text or "").lower().encode("utf-8", "replace").translate(LETTERS_ONLY)
-    codes = np.frombuffer(b" " + b" ".join(raw.split()) + b" ", dtype=np.uint8)
+    return count_trigrams(letters(text))
+
+
+def count_trigrams(raw: bytes) -> np.ndarray:
+    codes = np.frombuffer(raw, dtype=np.uint8)
     counts = np.zeros(DIM, dtype=np.float32)
     for at in range(0, len(codes) - 2, 1 << 18):
         part = codes[at : at + (1 << 18) + 2].astype(np.uint32)
@@ -36,12 +52,16 @@ def trigram_counts(text: str | None) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Centroids (unit rows), their languages, IDF weights and least cosines."""
+    """Centroids (unit rows), their languages, IDF weights and least cosines.
+
+    ``short`` has each centroid's least cosines for texts of ``LENGTHS`` trigrams.
+    """
 
     languages: list[str]
     centroids: np.ndarray
     idf: np.ndarray
     least: np.ndarray
+    short: np.ndarray
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         x = np.log1p(counts) * self.idf
@@ -52,6 +72,21 @@ class LanguageModel:
         best = cosines.argmax(axis=1)
         return best, np.clip(cosines[np.arange(len(best)), best], 0, 1)
 
+    def limit(self, centroid: int, trigrams: float, min_letters: int) -> float:
+        """The least cosine at which a text of so many trigrams is accepted."""
+        if trigrams >= min_letters:
+            return float(self.least[centroid])
+        return float(np.interp(np.log(max(trigrams, 1)), np.log((1, *LENGTHS)), (0, *self.short[centroid])))
+
+    def short_limits(self, starts: list[bytes]) -> list[float]:
+        """Least cosines for each of ``LENGTHS``, from pieces of texts of one language."""
+        out = [0.0]
+        for n in LENGTHS:
+            cut = (s[k * LENGTHS[-1] :][: n + 2] for s in starts for k in range(PIECES))
+            counts = [count_trigrams(c) for c in cut if len(c) == n + 2]
+            out.append(float(np.quantile(self.nearest(np.array(counts))[1], MISSED)) if counts else out[-1])
+        return out[1:]
+
 
 def _clusters(x: np.ndarray, k: int) -> np.ndarray:
     """Unit centroids of at most ``k`` clusters; each start is the farthest row."""
@@ -76,9 +111,10 @@ def fit_languages(labelled: DataFrame, sample_size: int = 1600, clusters: int =
     """Learns from about ``sample_size`` labelled rows, evenly by language.
 
     Rows are drawn by a hash of their id, so a rerun draws the same ones. Only
-    their trigram counts come to the driver. Texts with fewer than
+    their trigram counts and first letters come to the driver. Texts with fewer than
     ``min_letters`` trigrams teach nothing, unless a language has no others.
-    A text is rejected below ``slack`` times the lowest cosine of the sample.
+    A text is rejected below ``slack`` times the lowest cosine of the sample, a
+    shorter one below nearly all pieces of the sample that are as short.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
@@ -89,16 +125,18 @@ def fit_languages(labelled: DataFrame, sample_size: int = 1600, clusters: int =
     share = F.create_map(*(F.lit(v) for k, n in sizes.items() for v in (k, min(1.0, 1.3 * each / n + 8 / n))))
     drawn = F.pmod(F.xxhash64("id", F.lit(17)), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)
 
-    @F.pandas_udf("binary")
-    def counted(text: pd.Series) -> pd.Series:
-        return pd.Series([trigram_counts(t).tobytes() for t in text])
+    @F.pandas_udf("counts binary, start binary")
+    def counted(text: pd.Series) -> pd.DataFrame:
+        raw = [letters(t) for t in text]
+        return pd.DataFrame({"counts": [count_trigrams(r).tobytes() for r in raw],
+                             "start": [r[: PIECES * LENGTHS[-1] + 2] for r in raw]})
 
-    got = rows.where(drawn).select("id", "lang", counted("text").alias("counts")).limit(4 * sample_size).toPandas()
+    got = rows.where(drawn).select("id", "lang", counted("text").alias("taught")).select("id", "lang", "taught.*").limit(4 * sample_size).toPandas()
     got = got.sort_values(["lang", "id"]).reset_index(drop=True)
     counts = np.array([np.frombuffer(c, dtype=np.float32) for c in got["counts"]]).reshape(-1, DIM)
     long_enough = counts.sum(axis=1) >= min_letters
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    model = LanguageModel([], np.zeros((0, DIM), np.float32), idf, np.zeros(0))
+    model = LanguageModel([], np.zeros((0, DIM), np.float32), idf, np.zeros(0), np.zeros((0, len(LENGTHS))))
     x, langs, centres, least = model.vectors(counts), [], [], []
     for lang in sorted(got["lang"].unique()):
         of = (got["lang"] == lang).to_numpy()
@@ -107,7 +145,10 @@ def fit_languages(labelled: DataFrame, sample_size: int = 1600, clusters: int =
         langs += [lang] * len(c)
         centres.append(c)
         least += [slack * float((own @ c.T).max(axis=1).min())] * len(c)
-    return LanguageModel(langs, np.vstack(centres), idf, np.array(least))
+    model = LanguageModel(langs, np.vstack(centres), idf, np.array(least), model.short)
+    limits = {lang: model.short_limits(list(of)) for lang, of in got.groupby("lang")["start"]}
+    model.short = np.array([limits[lang] for lang in langs])
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_letters: int = 200,
@@ -116,9 +157,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_letters: int =
 
     A null text or one without a letter is ``und`` with score 0 and is not
     accepted. Any other text gets the nearest centroid's language and its
-    cosine as score. It is rejected if it is too far from that centroid; below
-    ``min_letters`` trigrams a distance says little, so short texts are
-    accepted. Rows and other columns stay as they are.
+    cosine as score. It is rejected if it is too far from that centroid for a
+    text of its length; from ``min_letters`` trigrams on, length makes no
+    difference. Rows and other columns stay as they are.
     """
 
     @F.pandas_udf("lang string, score double, accepted boolean")
@@ -130,7 +171,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_letters: int =
             best, score = model.nearest(counts)
             for t, b, s, n in zip(part, best, score, counts.sum(axis=1)):
                 known = bool(t) and LETTER.search(t) is not None
-                out.append((model.languages[b], float(s), bool(n < min_letters or s >= model.least[b]))
+                out.append((model.languages[b], float(s), bool(s >= model.limit(b, n, min_letters)))
                            if known else ("und", 0.0, False))
         return pd.DataFrame(out, columns=["lang", "score", "accepted"])
 

@@ -28,3 +28,17 @@ def test_odd_texts_and_foreign_scripts(spark, sf_small, odd_docs):
     assert not far[cyrillic].accepted and far[cyrillic].lang != "und"
     assert far[digits].lang == "und"
     assert languages.identify_languages(odd_docs.limit(0), model).count() == 0
+
+
+def test_short_texts_in_other_languages_are_rejected(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    model = languages.fit_languages(docs.where(languages.in_training_fold()))
+    foreign = ["Сегодня утром мы долго гуляли по старому городу и говорили о книгах, которые читали в детстве",
+               "Σήμερα το πρωί περπατήσαμε στην παλιά πόλη και μιλήσαμε για τα βιβλία",
+               "今朝私たちは古い町を長い間散歩しながら子供の頃に読んだ本について話しました"]
+    rows = spark.createDataFrame([(t,) for t in foreign], "text string")
+    assert not any(r.language.accepted for r in languages.identify_languages(rows, model).collect())
+    held = docs.where(~languages.in_training_fold() & (F.length("text") > 200))
+    for n in (20, 60, 150):
+        got = languages.identify_languages(held.select(F.substring("text", 20, n).alias("text")), model).where("language.lang != 'und'").cache()
+        assert got.where("NOT language.accepted").count() <= 0.02 * got.count()
