@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegraph.llm import decontaminate, languages, licences, mixing, private, quality, repeats, simhash, tokens, warc
+from tablegraph.llm import (decontaminate, languages, licences, mixing, phrases, private, quality, repeats, search, simhash,
+                            tokens, warc, whitening)
 from tablegraph.session import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -82,3 +83,24 @@ def private_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")),
                         F.sha2(listed(lambda s: s["by_rule"]), 256).alias("base_sha256"),
                         listed(lambda s: F.lit(True)).alias("spans"))
+
+
+def repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 13-word passages that an earlier one has."""
+    found = phrases.remove_repeated_phrases(read_table(spark, folder, "documents"), window=13)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight strongest components of every embedding, whitened.
+
+    ``deviation`` is null where it exceeds a long, and ``exact_deviation`` is not.
+    """
+    found = whitening.whiten_embeddings(read_table(spark, folder, "embeddings"), components=8)
+    return found.select("vec_id", "component", "n", F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+                        "explained", "identity_error", F.col("deviation").alias("exact_deviation"))
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    return search.search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), top=20)
