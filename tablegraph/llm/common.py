@@ -12,7 +12,7 @@ BLANKS = " \t\n\x0b\f\r"
 BLANK_RUN = "[ \\t\\n\\x0B\\f\\r]+"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """``df`` written as Parquet in the shared work folder and read again.
 
     Cuts the lineage, so an executor lost later costs no recomputation of
@@ -20,7 +20,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_dir(spark, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 

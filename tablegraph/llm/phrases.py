@@ -185,6 +185,12 @@ def _windows_alone(texts: DataFrame, crowded: DataFrame, window: int) -> DataFra
                       "doc", "code", "p.start", "p.passage")
 
 
+def _passage_counts(texts: DataFrame) -> DataFrame:
+    """(anchor, count): the number of different passages of each anchor."""
+    codes = texts.select("anchor", F.xxhash64("passage").alias("code")).distinct()
+    return stored(codes.groupBy("anchor").count(), "passage-counts")
+
+
 def find_repeated_phrases(docs: DataFrame, window: int = 13) -> DataFrame:
     """(doc, code, start, places) for ``docs`` with doc, code and text; see ``_locate``."""
     if not ANCHOR_WORDS <= window <= ANCHOR_WORDS + 60:
@@ -194,13 +200,15 @@ def find_repeated_phrases(docs: DataFrame, window: int = 13) -> DataFrame:
         "a < b").select("anchor"), "shared-anchors")
     runs = found.join(shared, "anchor").groupBy("doc", "code").agg(
         F.collect_set(F.struct("anchor", "start", "count")).alias("runs"))
-    texts = stored(_cut_passages(docs.join(runs, ["doc", "code"]), window), "shared-text")
-    distinct = texts.groupBy("anchor", "passage").agg(F.min("doc").alias("doc"), F.max("doc").alias("last"))
-    crowded = stored(distinct.groupBy("anchor").count().where(F.col("count") > CROWDED), "crowded-anchors")
+    texts = stored(_cut_passages(docs.join(runs, ["doc", "code"]), window), "shared-text", "zstd")
+    sizes = _passage_counts(texts)
+    crowded = sizes.where(F.col("count") > CROWDED)
     if not crowded.isEmpty():
-        texts = stored(_windows_alone(texts, crowded, window), "shared-text")
-        distinct = texts.groupBy("anchor", "passage").agg(F.min("doc").alias("doc"), F.max("doc").alias("last"))
-    shard = F.pmod("anchor", F.lit(1 + distinct.count() // SHARD_PASSAGES)).alias("shard")
+        texts = stored(_windows_alone(texts, crowded, window), "shared-text", "zstd")
+        sizes = _passage_counts(texts)
+    distinct = texts.groupBy("anchor", "passage").agg(F.min("doc").alias("doc"), F.max("doc").alias("last"))
+    total = sizes.agg(F.sum("count")).first()[0] or 0
+    shard = F.pmod("anchor", F.lit(1 + total // SHARD_PASSAGES)).alias("shard")
     parts = stored(texts.groupBy(shard).agg((1 + F.floor(F.count(F.lit(1)) / SHARD_ROWS)).cast("int").alias("parts")), "shards")
     compiled = distinct.select("*", shard).join(parts, "shard").select(
         "shard", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "passage", "doc", "last",
@@ -222,8 +230,11 @@ def remove_repeated_phrases(docs: DataFrame, window: int = 13, id_col: str = "do
     apart. A null text has no words. A null id comes before all others. Rows
     that share an id never remove each other's words. Other columns are ignored.
     """
-    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc"),
-                       F.xxhash64(F.col(text_col)).alias("code"), F.col(text_col).alias("text"), F.col(id_col).alias("doc_id"))
+    # Where ids repeat, a row is known by its id and a hash of its text.
+    unique = docs.groupBy(id_col).count().where("count > 1").isEmpty()
+    code = F.lit(0).cast("long") if unique else F.xxhash64(F.col(text_col))
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc"), code.alias("code"),
+                       F.col(text_col).alias("text"), F.col(id_col).alias("doc_id"))
     hits = find_repeated_phrases(rows.select("doc", "code", "text"), window).groupBy("doc", "code").agg(
         F.collect_set(F.struct("start", "places")).alias("hits"))
     id_type = rows.schema["doc_id"].dataType.simpleString()

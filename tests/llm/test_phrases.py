@@ -56,3 +56,9 @@ def test_odd_rows(spark, odd_docs):
     got = phrases.remove_repeated_phrases(odd_docs)
     assert sorted((tuple(r) for r in got.collect()), key=str) == brute([(r.doc_id, r.text) for r in odd_docs.collect()], 13)
     assert phrases.remove_repeated_phrases(odd_docs.limit(0)).count() == 0
+
+
+def test_documents_with_unique_ids(spark):
+    rows = list({i: (i, t) for i, t in made_up_rows()}.values())
+    got = phrases.remove_repeated_phrases(spark.createDataFrame(rows, "doc_id long, text string"), 7)
+    assert sorted((tuple(r) for r in got.collect()), key=str) == brute(rows, 7)
