@@ -9,7 +9,6 @@ centroid, so their limits are learnt from pieces of the sample as short as they.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DIM = 4096
-LETTER = re.compile(r"[^\W\d_]")
 #: Lower-cased ASCII letters and all bytes of other characters stay; the rest is blank.
 LETTERS_ONLY = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 
@@ -114,13 +112,14 @@ def fit_languages(labelled: DataFrame, sample_size: int = 1600, clusters: int =
     their trigram counts and first letters come to the driver. Texts with fewer than
     ``min_letters`` trigrams teach nothing, unless a language has no others.
     A text is rejected below ``slack`` times the lowest cosine of the sample, a
-    shorter one below nearly all pieces of the sample that are as short.
+    shorter one below nearly all pieces of the sample that are as short. Without
+    labelled text the model knows no language.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count")).limit(sample_size).collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros((0, DIM), np.float32), np.ones(DIM, np.float32), np.zeros(0), np.zeros((0, len(LENGTHS))))
     each = max(1, sample_size // len(sizes))
     share = F.create_map(*(F.lit(v) for k, n in sizes.items() for v in (k, min(1.0, 1.3 * each / n + 8 / n))))
     drawn = F.pmod(F.xxhash64("id", F.lit(17)), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)
@@ -156,7 +155,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_letters: int =
     """``docs`` with a struct column ``into``: lang, score and accepted.
 
     A null text or one without a letter is ``und`` with score 0 and is not
-    accepted. Any other text gets the nearest centroid's language and its
+    accepted, and so is every text if the model knows no language. Any other text gets the nearest centroid's language and its
     cosine as score. It is rejected if it is too far from that centroid for a
     text of its length; from ``min_letters`` trigrams on, length makes no
     difference. Rows and other columns stay as they are.
@@ -165,12 +164,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_letters: int =
     @F.pandas_udf("lang string, score double, accepted boolean")
     def predicted(text: pd.Series) -> pd.DataFrame:
         out = []
+        if not model.languages:
+            return pd.DataFrame({"lang": ["und"] * len(text), "score": 0.0, "accepted": False})
         for at in range(0, len(text), 256):
             part = text.iloc[at : at + 256]
             counts = np.array([trigram_counts(t) for t in part])
             best, score = model.nearest(counts)
             for t, b, s, n in zip(part, best, score, counts.sum(axis=1)):
-                known = bool(t) and LETTER.search(t) is not None
+                known = any(map(str.isalpha, t or ""))
                 out.append((model.languages[b], float(s), bool(s >= model.limit(b, n, min_letters)))
                            if known else ("und", 0.0, False))
         return pd.DataFrame(out, columns=["lang", "score", "accepted"])

@@ -129,8 +129,12 @@ def mix_sources(docs: DataFrame, targets: MixTargets = MixTargets(), block_token
         "n", F.coalesce(F.col("whole") + F.when(F.col("place") < F.col("cut"), 1).otherwise(0), F.lit(1))).where("n > 0")
     laid = copies.select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"))).alias("mix_copy"),
                          F.coalesce("repeats", F.lit(1.0)).alias("repeats"), "place")
-    # Each further permutation starts elsewhere, and no copy lies beyond the end.
-    at = F.least(F.lit(1 - 1e-12), (F.col("mix_copy") - 1 + F.col("place") / F.lit(float(SLICES * SLICES))) / F.greatest(
+    # Each further permutation has an order of its own; the last one may be shorter than the others.
+    before = F.col("mix_copy") - 1
+    again = F.pmod(F.xxhash64("place", "mix_copy", F.lit(seed)), F.lit(SLICES * SLICES)) * F.least(
+        F.lit(1.0), F.greatest(F.col("repeats") - before, F.lit(0.0)))
+    place = F.when(before == 0, F.col("place")).otherwise(again)
+    at = F.least(F.lit(1 - 1e-12), (before + place / F.lit(float(SLICES * SLICES))) / F.greatest(
         F.col("repeats"), F.lit(1e-12)))
     return laid.withColumn("mix_place", at).select(
         "row.*", "mix_copy", F.floor(F.col("mix_place") * blocks).alias("mix_block"), "mix_place")

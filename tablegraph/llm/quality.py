@@ -23,7 +23,6 @@ VECTOR = (
     ("lines", "ln(1 + n_dup_lines)", 0.5),
 )
 DIM = range(len(VECTOR))
-POSITION = (1 << 26) - 1
 
 
 def word_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -31,26 +30,24 @@ def word_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Words stand between ASCII white space. ``n_repeat_words`` counts words
     inside three-word windows that occur twice or more in the text: windows
-    are sorted by hash with their position in the lower bits, and neighbours
-    with equal hashes are compared word by word. A null text counts as empty.
+    are sorted by 64-bit hash, and neighbours with equal hashes are compared
+    word by word. A null text counts as empty.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike("[^ \\t\\n\\x0B\\f\\r]"))
     rows = docs.withColumns({
         "_words": blank_words(F.col(text_col)), "_lines": lines,
         "n_symbols": F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long")})
-    windows = F.expr(f"""sort_array(CASE WHEN size(_words) >= 3 THEN transform(sequence(0, size(_words) - 3),
-        i -> xxhash64(_words[i], _words[i + 1], _words[i + 2]) & ~{POSITION}L | i) ELSE array() END)""")
+    windows = F.expr("""sort_array(CASE WHEN size(_words) >= 3 THEN transform(sequence(0, size(_words) - 3),
+        i -> struct(xxhash64(_words[i], _words[i + 1], _words[i + 2]) AS code, i AS at)) ELSE array() END)""")
 
     def equal(other: str) -> str:
-        here, there = (f"CAST({v} & {POSITION}L AS int)" for v in ("x", other))
-        same = " AND ".join(f"_words[{here} + {k}] = _words[{there} + {k}]" for k in range(3))
-        return f"(x ^ {other}) & ~{POSITION}L = 0 AND {same}"
+        same = " AND ".join(f"_words[x.at + {k}] = _words[{other}.at + {k}]" for k in range(3))
+        return f"x.code = {other}.code AND {same}"
 
     found = F.expr(f"""filter(_windows, (x, k) -> (k > 0 AND {equal('_windows[k - 1]')})
         OR (k < size(_windows) - 1 AND {equal('_windows[k + 1]')}))""")
-    spread = F.flatten(F.transform("_found", lambda x: F.transform(
-        F.array(*map(F.lit, range(3))), lambda k: x.bitwiseAND(F.lit(POSITION)) + k)))
+    spread = F.flatten(F.transform("_found", lambda x: F.transform(F.array(*map(F.lit, range(3))), lambda k: x["at"] + k)))
     return rows.withColumn("_windows", windows).withColumn("_found", found).withColumns({
         "n_words": F.size("_words").cast("long"), "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),

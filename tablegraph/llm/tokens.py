@@ -1,6 +1,6 @@
 """Token ids stored as Parquet list columns.
 
-One row per document in id order. Ids are dictionary-encoded, so a vocabulary
+One row per document, in id order unless another is asked for. Ids are dictionary-encoded, so a vocabulary
 of 49,000 takes 16 bits a token; row groups are small enough to read alone, and
 the page index lets a reader skip pages. Counts can be read without the ids.
 """
@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -110,25 +109,20 @@ class WordEncoder:
         return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids[at]))
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str, end_id: int, cached_words: int) -> WordEncoder:
-    """Kept by the Python worker from one task to the next."""
-    return WordEncoder(path, end_id, cached_words)
-
-
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id_col: str = "doc_id",
-                 text_col: str = "text", row_group_bytes: int = 32 << 20, cached_words: int = CACHED_WORDS) -> None:
-    """Writes (doc_id, n_tokens, ids) under ``path``, documents in ascending id order.
+                 text_col: str = "text", row_group_bytes: int = 32 << 20, cached_words: int = CACHED_WORDS,
+                 order: list[str] | None = None) -> None:
+    """Writes (doc_id, n_tokens, ids) under ``path``, documents in ascending ``order``, by default of their ids.
 
     ``tokenizer`` is a file path every executor can read; a relative one is
     looked up in the folder that TOKENIZER_DIR names there. Null texts are
     empty and get the end id alone. Repeated and null ids keep their rows,
-    nulls first. A Python worker holds about 100 MB of its own and 100 MB for
+    nulls first. A task holds about 100 MB of its own and 100 MB for
     every 200,000 ``cached_words``; fewer take more CPU time.
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer), end_id, cached_words)
+        encode = WordEncoder(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer), end_id, cached_words)
         rows = max(1, cached_words // 500)
         for b in batches:
             for at in range(0, len(b), rows):
@@ -137,8 +131,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id
                 yield pa.RecordBatch.from_arrays([part.column(0), pc.list_value_length(ids), ids],
                                                  ["doc_id", "n_tokens", "ids"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    keys = order or [id_col]
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                       F.struct(*(F.col(c) for c in keys)).alias("place"))
+    ordered = rows.repartitionByRange("place").sortWithinPartitions("place").select("doc_id", "text")
     ordered.mapInArrow(encoded, "doc_id long, n_tokens int, ids array<int>").write.options(**{
         "parquet.block.size": str(row_group_bytes), "parquet.page.size": str(256 << 10),
         "parquet.enable.dictionary": "true", "parquet.dictionary.page.size": str(1 << 20)}).parquet(path)
@@ -148,39 +144,38 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) of the documents stored at ``path``.
 
     ``start`` counts the ids of all documents before; ``ids_crc32`` covers the
-    ids as little-endian unsigned 32-bit numbers. Files follow one another in
-    id order, so a document's start is its file's start plus what precedes it
+    ids as little-endian unsigned 32-bit numbers. Files follow one another by
+    number, so a document's start is its file's start plus what precedes it
     there.
     """
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            ids = b.column(2)
-            raw, ends = ids.values.to_numpy(zero_copy_only=False).astype("<u4"), ids.offsets.to_numpy()
+            ids = b.column(3)
+            raw, ends = ids.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False), ids.offsets.to_numpy()
             crc = [zlib.crc32(raw[i:j]) for i, j in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), b.column(1), pa.array(np.diff(ends).astype(np.int64)), pa.array(crc, pa.int64())],
-                ["file", "doc_id", "n_tokens", "ids_crc32"])
+                [*b.columns[:3], pa.array(np.diff(ends).astype(np.int64)), pa.array(crc, pa.int64())],
+                ["file", "row", "doc_id", "n_tokens", "ids_crc32"])
 
     stored = spark.read.schema("doc_id long, n_tokens int, ids array<int>").parquet(path)
-    file = F.element_at(F.split("_metadata.file_name", "-"), 2).alias("file")  # the writer's partition number
-    rows = stored.select(file, "doc_id", "ids").mapInArrow(
-        digests, "file string, doc_id long, n_tokens long, ids_crc32 long")
+    file = F.element_at(F.split("_metadata.file_name", "-"), 2).cast("long").alias("file")  # the writer's partition number
+    rows = stored.select(file, F.col("_metadata.row_index").alias("row"), "doc_id", "ids").mapInArrow(
+        digests, "file long, row long, doc_id long, n_tokens long, ids_crc32 long")
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     starts = stored.groupBy(file).agg(F.sum("n_tokens").alias("n")).select(
         "file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("file_start"))
-    within = Window.partitionBy("file").orderBy("doc_id", "n_tokens", "ids_crc32").rowsBetween(
-        Window.unboundedPreceding, -1)
+    within = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     return rows.join(starts, "file").select(
         "doc_id", (F.col("file_start") + F.coalesce(F.sum("n_tokens").over(within), F.lit(0))).alias("start"),
         "n_tokens", "ids_crc32")
 
 
 def tokenize_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, path: str | None = None,
-                       cached_words: int = CACHED_WORDS) -> DataFrame:
+                       cached_words: int = CACHED_WORDS, order: list[str] | None = None) -> DataFrame:
     """Writes the documents' tokens (to a new folder unless ``path`` is given)
     and returns what ``read_tokens`` finds there."""
     spark = docs.sparkSession
     path = path or work_dir(spark, "tokens")
-    write_tokens(docs, path, tokenizer, end_id, cached_words=cached_words)
+    write_tokens(docs, path, tokenizer, end_id, cached_words=cached_words, order=order)
     return read_tokens(spark, path)

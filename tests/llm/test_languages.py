@@ -42,3 +42,12 @@ def test_short_texts_in_other_languages_are_rejected(spark, sf_small):
     for n in (20, 60, 150):
         got = languages.identify_languages(held.select(F.substring("text", 20, n).alias("text")), model).where("language.lang != 'und'").cache()
         assert got.where("NOT language.accepted").count() <= 0.02 * got.count()
+
+
+def test_signs_are_no_letters_and_nothing_is_learnt_from_nothing(spark, sf_tiny, odd_docs):
+    model = languages.fit_languages(spark.read.parquet(f"{sf_tiny}/documents.parquet"))
+    signs = spark.createDataFrame([("\u00bd \u00b2 \u2460 12",)], "text string")
+    assert languages.identify_languages(signs, model).first().language.lang == "und"
+    nothing = languages.fit_languages(odd_docs.limit(0))
+    got = languages.identify_languages(odd_docs, nothing).collect()
+    assert len(got) == odd_docs.count() and {r.language.lang for r in got} == {"und"}

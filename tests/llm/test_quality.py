@@ -60,3 +60,9 @@ def test_verdicts(spark, odd_docs):
     odd = quality.judge_quality(odd_docs).collect()
     assert len(odd) == odd_docs.count() and all(r.base_failed and not r.kept for r in odd)
     assert quality.judge_quality(odd_docs.limit(0)).count() == 0
+
+
+def test_equal_windows_between_a_near_collision(spark):
+    """These made-up words have window hashes that agree in all but their lowest bits."""
+    text = "a b w1466625 a b w1667383 a b w1466625"
+    assert quality.word_statistics(spark.createDataFrame([(text,)], "text string")).first().n_repeat_words == slow_statistics(text)[4]

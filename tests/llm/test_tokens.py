@@ -38,3 +38,12 @@ def test_files_give_back_offsets_and_checksums(spark, odd_docs, tmp_path):
     ids = next(m for m in meta if m.num_rows).row_group(0).column(2)
     assert ids.has_column_index and ids.has_offset_index and any("DICTIONARY" in e for e in ids.encodings)
     assert tokens.tokenize_documents(odd_docs.limit(0), FILE).count() == 0
+
+
+def test_files_follow_by_number(spark, tmp_path):
+    """Made-up files of one document each, numbered as a very large job would."""
+    for k in (99_999, 100_000):
+        one = pa.table({"doc_id": [k], "n_tokens": pa.array([k % 7 + 1], pa.int32()), "ids": pa.array([[1] * (k % 7 + 1)], pa.list_(pa.int32()))})
+        pq.write_table(one, tmp_path / f"part-{k:05d}-x.parquet")
+    got = {r.doc_id: r.start for r in tokens.read_tokens(spark, str(tmp_path)).collect()}
+    assert got == {99_999: 0, 100_000: 99_999 % 7 + 1}
