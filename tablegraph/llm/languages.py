@@ -81,8 +81,9 @@ class LanguageModel:
         out = [0.0]
         for n in LENGTHS:
             cut = (s[k * LENGTHS[-1] :][: n + 2] for s in starts for k in range(PIECES))
-            counts = [count_trigrams(c) for c in cut if len(c) == n + 2]
-            out.append(float(np.quantile(self.nearest(np.array(counts))[1], MISSED)) if counts else out[-1])
+            whole = [c for c in cut if len(c) == n + 2]
+            near = [self.nearest(np.array([count_trigrams(c) for c in whole[k : k + 200]]))[1] for k in range(0, len(whole), 200)]
+            out.append(float(np.quantile(np.concatenate(near), MISSED)) if near else out[-1])
         return out[1:]
 
 
@@ -133,6 +134,7 @@ def fit_languages(labelled: DataFrame, sample_size: int = 1600, clusters: int =
     got = rows.where(drawn).select("id", "lang", counted("text").alias("taught")).select("id", "lang", "taught.*").limit(4 * sample_size).toPandas()
     got = got.sort_values(["lang", "id"]).reset_index(drop=True)
     counts = np.array([np.frombuffer(c, dtype=np.float32) for c in got["counts"]]).reshape(-1, DIM)
+    got = got.drop(columns="counts")
     long_enough = counts.sum(axis=1) >= min_letters
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     model = LanguageModel([], np.zeros((0, DIM), np.float32), idf, np.zeros(0), np.zeros((0, len(LENGTHS))))

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tablegraph.llm.common import stored
 
 ANCHOR_WORDS = 5
-#: Passages compiled into one automaton, and text rows streamed through it by one task.
-SHARD_PASSAGES, SHARD_ROWS = 10_000, 200_000
+#: Passages dealt to one automaton, repeats included, and text rows streamed through it by one task.
+SHARD_PASSAGES, SHARD_ROWS = 20_000, 200_000
 #: An anchor in more different passages than this is replaced by whole windows.
 CROWDED = 1_000
 #: Words become characters from here on, which leaves out the surrogates.
@@ -89,23 +89,24 @@ def _find_anchors(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _cut_passages(docs: DataFrame, window: int) -> DataFrame:
-    """(anchor, doc, code, start, passage): the text of the runs listed in ``runs``."""
+    """(anchor, later, doc, code, start, passage): the text of the runs listed in ``runs``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             words, bounds = split_words(b.column(2))
             runs = b.column(3)
             row = np.repeat(np.arange(len(b)), pc.list_value_length(runs).to_numpy())
-            anchor, start, count = (f.to_numpy(zero_copy_only=False) for f in runs.flatten().flatten())
+            anchor, start, count, later = (f.to_numpy(zero_copy_only=False) for f in runs.flatten().flatten())
             length = count + window - 1
             ends = np.cumsum(length)
             at = np.repeat(bounds[row] + start - ends + length, length) + np.arange(length.sum())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), b.column(0).take(pa.array(row)), b.column(1).take(pa.array(row)), pa.array(start),
-                 join_words(words.take(pa.array(at)), np.append(0, ends))], ["anchor", "doc", "code", "start", "passage"])
+                [pa.array(anchor), pa.array(later), b.column(0).take(pa.array(row)), b.column(1).take(pa.array(row)),
+                 pa.array(start), join_words(words.take(pa.array(at)), np.append(0, ends))],
+                ["anchor", "later", "doc", "code", "start", "passage"])
 
     return docs.select("doc", "code", "text", "runs").mapInArrow(
-        cut, "anchor long, doc long, code long, start long, passage string")
+        cut, "anchor long, later boolean, doc long, code long, start long, passage string")
 
 
 class PhraseAutomaton:
@@ -180,15 +181,9 @@ def _windows_alone(texts: DataFrame, crowded: DataFrame, window: int) -> DataFra
         F.array_join(F.slice(words, k + 1, window), " ").alias("passage"), (F.col("start") + k).alias("start")))
     whole = F.array(F.struct("passage", "start"))
     marked = texts.join(crowded.select("anchor", F.lit(True).alias("crowded")), "anchor", "left")
-    cut = marked.select("anchor", "doc", "code", "crowded", F.explode(F.when(F.col("crowded"), alone).otherwise(whole)).alias("p"))
+    cut = marked.select("anchor", "later", "doc", "code", "crowded", F.explode(F.when(F.col("crowded"), alone).otherwise(whole)).alias("p"))
     return cut.select(F.when(F.col("crowded"), F.xxhash64("p.passage")).otherwise(F.col("anchor")).alias("anchor"),
-                      "doc", "code", "p.start", "p.passage")
-
-
-def _passage_counts(texts: DataFrame) -> DataFrame:
-    """(anchor, count): the number of different passages of each anchor."""
-    codes = texts.select("anchor", F.xxhash64("passage").alias("code")).distinct()
-    return stored(codes.groupBy("anchor").count(), "passage-counts")
+                      "later", "doc", "code", "p.start", "p.passage")
 
 
 def find_repeated_phrases(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -196,24 +191,24 @@ def find_repeated_phrases(docs: DataFrame, window: int = 13) -> DataFrame:
     if not ANCHOR_WORDS <= window <= ANCHOR_WORDS + 60:
         raise ValueError(f"a window has {ANCHOR_WORDS} to {ANCHOR_WORDS + 60} words, not {window}")
     found = _find_anchors(docs, window)
-    shared = stored(found.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where(
-        "a < b").select("anchor"), "shared-anchors")
+    shared = stored(found.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b"), F.count(F.lit(1)).alias("n"))
+                    .where("a < b").select("anchor", "a", "n"), "shared-anchors")
+    # The first document with an anchor teaches the automaton but loses nothing around it.
     runs = found.join(shared, "anchor").groupBy("doc", "code").agg(
-        F.collect_set(F.struct("anchor", "start", "count")).alias("runs"))
+        F.collect_set(F.struct("anchor", "start", "count", (F.col("doc") > F.col("a")).alias("later"))).alias("runs"))
     texts = stored(_cut_passages(docs.join(runs, ["doc", "code"]), window), "shared-text", "zstd")
-    sizes = _passage_counts(texts)
-    crowded = sizes.where(F.col("count") > CROWDED)
+    frequent = shared.where(F.col("n") > CROWDED).select("anchor")
+    crowded = stored(texts.join(frequent, "anchor").groupBy("anchor").agg(F.count_distinct(F.xxhash64("passage")).alias("n"))
+                     .where(F.col("n") > CROWDED), "crowded-anchors")
     if not crowded.isEmpty():
         texts = stored(_windows_alone(texts, crowded, window), "shared-text", "zstd")
-        sizes = _passage_counts(texts)
     distinct = texts.groupBy("anchor", "passage").agg(F.min("doc").alias("doc"), F.max("doc").alias("last"))
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    shard = F.pmod("anchor", F.lit(1 + total // SHARD_PASSAGES)).alias("shard")
+    shard = F.pmod("anchor", F.lit(1 + texts.count() // SHARD_PASSAGES)).alias("shard")
     parts = stored(texts.groupBy(shard).agg((1 + F.floor(F.count(F.lit(1)) / SHARD_ROWS)).cast("int").alias("parts")), "shards")
     compiled = distinct.select("*", shard).join(parts, "shard").select(
         "shard", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "passage", "doc", "last",
         F.lit(None).cast("long").alias("code"), F.lit(None).cast("long").alias("start"))
-    searched = texts.select("*", shard).join(parts, "shard").select(
+    searched = texts.where("later").select("*", shard).join(parts, "shard").select(
         "shard", F.pmod(F.xxhash64("code", "start"), "parts").cast("int").alias("part"), "passage", "doc",
         F.lit(None).cast("long").alias("last"), "code", "start")
     together = compiled.union(searched).repartition("shard", "part").sortWithinPartitions(
