@@ -34,6 +34,13 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df, label: str):
+    """``df`` written once to a new work folder and read from there."""
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def use_utc(spark: SparkSession) -> None:
     """Day and hour boundaries in this library are UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
