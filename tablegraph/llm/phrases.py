@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tablegraph.llm.common import stored
 
 ANCHOR_WORDS = 5
-#: Passages dealt to one automaton, repeats included, and text rows streamed through it by one task.
-SHARD_PASSAGES, SHARD_ROWS = 20_000, 200_000
+#: Passages dealt to one automaton on average, repeats included, and the most that one task searches with it.
+SHARD_PASSAGES, SHARD_ROWS = 20_000, 100_000
 #: An anchor in more different passages than this is replaced by whole windows.
 CROWDED = 1_000
 #: Words become characters from here on, which leaves out the surrogates.
@@ -113,61 +113,79 @@ class PhraseAutomaton:
     """Finds windows that two documents share, and the first document of each."""
 
     def __init__(self, window: int):
-        self.window, self.letters, self.seen, self.machine = window, {}, {}, None
+        self.window, self.letters, self.taught, self.found, self.machine = window, {}, {}, {}, None
 
     def add(self, passage: str, first: int, last: int) -> None:
-        """A passage and the smallest and largest id of the documents that have it."""
-        letters = self.letters
-        coded = "".join([letters.setdefault(w, chr(FIRST_LETTER + len(letters))) for w in passage.split(" ")])
-        for k in range(len(coded) - self.window + 1):
-            phrase = coded[k : k + self.window]
-            known = self.seen.get(phrase)
-            self.seen[phrase] = (first, last) if known is None else (min(first, known[0]), max(last, known[1]))
+        """A passage and the smallest and largest id of documents that have it."""
+        known = self.taught.get(passage)
+        self.taught[passage] = (first, last) if known is None else (min(first, known[0]), max(last, known[1]))
 
     def compile(self) -> None:
-        self.machine = ahocorasick.Automaton()
-        for phrase, (first, last) in self.seen.items():
+        letters, seen = self.letters, {}
+        for passage, (first, last) in self.taught.items():
+            coded = "".join([letters.setdefault(w, chr(FIRST_LETTER + len(letters))) for w in passage.split(" ")])
+            for k in range(len(coded) - self.window + 1):
+                phrase = coded[k : k + self.window]
+                known = seen.get(phrase)
+                seen[phrase] = (first, last) if known is None else (min(first, known[0]), max(last, known[1]))
+        self.machine, self.taught = ahocorasick.Automaton(), {}
+        for phrase, (first, last) in seen.items():
             if first < last:
                 self.machine.add_word(phrase, first)
-        self.seen = {}
         self.machine.make_automaton()
 
-    def find(self, passage: str) -> list[tuple[int, int]]:
-        """(place, first document) of each shared window in ``passage``."""
-        if not len(self.machine):
-            return []
-        coded = "".join([self.letters.get(w, "\0") for w in passage.split(" ")])
-        return [(end - self.window + 1, first) for end, first in self.machine.iter(coded)]
+    def places(self, passage: str, doc: int) -> int:
+        """The windows of ``passage`` that a document before ``doc`` has, one bit each."""
+        if self.machine is None:
+            self.compile()
+        hits = self.found.get(passage)
+        if hits is None:
+            coded = "".join([self.letters.get(w, "\0") for w in passage.split(" ")]) if len(self.machine) else ""
+            hits = [(1 << end - self.window + 1, first) for end, first in self.machine.iter(coded)] if coded else []
+            self.found[passage] = hits
+        return sum(place for place, first in hits if first < doc)
 
 
 def _locate(shards: DataFrame, window: int) -> DataFrame:
     """(doc, code, start, places): windows that an earlier document has.
 
-    Rows come shard by shard, passages to compile before text to search, which
-    has no ``last``. Bit k of ``places`` stands for the window k words on.
+    Rows come shard by shard. A shard with one part is held until its end, as
+    each of its rows is both taught and searched. In larger ones, passages to
+    teach come first and have a ``last``. Bit k of ``places`` stands for the
+    window k words on.
     """
 
     def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = automaton = text = hits = None
-        for b in batches:
-            out = []
-            for *at, passage, doc, last, code, start in zip(*(c.to_pylist() for c in b.columns)):
-                if at != shard:
-                    shard, automaton, text = at, PhraseAutomaton(window), None
-                if last is not None:
-                    automaton.add(passage, doc, last)
-                    continue
-                if automaton.machine is None:
-                    automaton.compile()
-                if passage != text:
-                    text, hits = passage, automaton.find(passage)
-                places = sum(1 << k for k, first in hits if first < doc)
+        shard, automaton, held, out = None, None, [], []
+
+        def search(rows: list[tuple]) -> None:
+            for passage, doc, code, start in rows:
+                places = automaton.places(passage, doc)
                 if places:
                     out.append((doc, code, start, places))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)] if out else
-                                             [pa.array([], pa.int64())] * 4, ["doc", "code", "start", "places"])
 
-    return shards.select("shard", "part", "passage", "doc", "last", "code", "start").mapInArrow(
+        def result() -> pa.RecordBatch:
+            columns = list(zip(*out)) or [()] * 4
+            out.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc", "code", "start", "places"])
+
+        for b in batches:
+            for *at, parts, later, passage, doc, last, code, start in zip(*(c.to_pylist() for c in b.columns)):
+                if at != shard:
+                    search(held)
+                    shard, automaton, held = at, PhraseAutomaton(window), []
+                if last is not None or parts == 1:
+                    automaton.add(passage, doc, doc if last is None else last)
+                if last is None and later:
+                    if parts == 1:
+                        held.append((passage, doc, code, start))
+                    else:
+                        search([(passage, doc, code, start)])
+            yield result()
+        search(held)
+        yield result()
+
+    return shards.select("shard", "part", "parts", "later", "passage", "doc", "last", "code", "start").mapInArrow(
         located, "doc long, code long, start long, places long")
 
 
@@ -202,18 +220,19 @@ def find_repeated_phrases(docs: DataFrame, window: int = 13) -> DataFrame:
                      .where(F.col("n") > CROWDED), "crowded-anchors")
     if not crowded.isEmpty():
         texts = stored(_windows_alone(texts, crowded, window), "shared-text", "zstd")
-    distinct = texts.groupBy("anchor", "passage").agg(F.min("doc").alias("doc"), F.max("doc").alias("last"))
     shard = F.pmod("anchor", F.lit(1 + texts.count() // SHARD_PASSAGES)).alias("shard")
     parts = stored(texts.groupBy(shard).agg((1 + F.floor(F.count(F.lit(1)) / SHARD_ROWS)).cast("int").alias("parts")), "shards")
-    compiled = distinct.select("*", shard).join(parts, "shard").select(
-        "shard", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "passage", "doc", "last",
-        F.lit(None).cast("long").alias("code"), F.lit(None).cast("long").alias("start"))
-    searched = texts.where("later").select("*", shard).join(parts, "shard").select(
-        "shard", F.pmod(F.xxhash64("code", "start"), "parts").cast("int").alias("part"), "passage", "doc",
-        F.lit(None).cast("long").alias("last"), "code", "start")
-    together = compiled.union(searched).repartition("shard", "part").sortWithinPartitions(
-        "shard", "part", F.col("last").isNull(), "passage")
-    return _locate(together, window)
+    nothing = F.lit(None).cast("long")
+    placed = texts.select("*", shard).join(parts, "shard")
+    searched = placed.where("later OR parts = 1").select(
+        "shard", F.pmod(F.xxhash64("code", "doc", "start"), "parts").cast("int").alias("part"), "parts", "later", "passage", "doc",
+        nothing.alias("last"), "code", "start")
+    taught = placed.where("parts > 1").groupBy("shard", "parts", "passage").agg(
+        F.min("doc").alias("doc"), F.max("doc").alias("last")).select(
+        "shard", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "parts", F.lit(False).alias("later"), "passage",
+        "doc", "last", nothing.alias("code"), nothing.alias("start"))
+    together = searched.union(taught).repartition("shard", "part")
+    return _locate(together.sortWithinPartitions("shard", "part", F.col("last").isNull()), window)
 
 
 def remove_repeated_phrases(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
