@@ -12,15 +12,24 @@ BLANKS = " \t\n\x0b\f\r"
 BLANK_RUN = "[ \\t\\n\\x0B\\f\\r]+"
 
 
-def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, label: str, compression: str = "snappy", release: bool = False) -> DataFrame:
     """``df`` written as Parquet in the shared work folder and read again.
 
     Cuts the lineage, so an executor lost later costs no recomputation of
-    what came before, and gives the planner a measured size.
+    what came before, and gives the planner a measured size. With ``release``
+    Spark deletes the shuffle files of the write as soon as it has ended.
     """
     spark = df.sparkSession
     path = work_dir(spark, label)
-    df.write.parquet(path, compression=compression)
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true" if release else before)
+    try:
+        df.write.parquet(path, compression=compression)
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -210,18 +210,18 @@ def find_repeated_phrases(docs: DataFrame, window: int = 13) -> DataFrame:
         raise ValueError(f"a window has {ANCHOR_WORDS} to {ANCHOR_WORDS + 60} words, not {window}")
     found = _find_anchors(docs, window)
     shared = stored(found.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b"), F.count(F.lit(1)).alias("n"))
-                    .where("a < b").select("anchor", "a", "n"), "shared-anchors")
+                    .where("a < b").select("anchor", "a", "n"), "shared-anchors", release=True)
     # The first document with an anchor teaches the automaton but loses nothing around it.
     runs = found.join(shared, "anchor").groupBy("doc", "code").agg(
         F.collect_set(F.struct("anchor", "start", "count", (F.col("doc") > F.col("a")).alias("later"))).alias("runs"))
-    texts = stored(_cut_passages(docs.join(runs, ["doc", "code"]), window), "shared-text", "zstd")
+    texts = stored(_cut_passages(docs.join(runs, ["doc", "code"]), window), "shared-text", "zstd", release=True)
     frequent = shared.where(F.col("n") > CROWDED).select("anchor")
     crowded = stored(texts.join(frequent, "anchor").groupBy("anchor").agg(F.count_distinct(F.xxhash64("passage")).alias("n"))
-                     .where(F.col("n") > CROWDED), "crowded-anchors")
+                     .where(F.col("n") > CROWDED), "crowded-anchors", release=True)
     if not crowded.isEmpty():
-        texts = stored(_windows_alone(texts, crowded, window), "shared-text", "zstd")
+        texts = stored(_windows_alone(texts, crowded, window), "shared-text", "zstd", release=True)
     shard = F.pmod("anchor", F.lit(1 + texts.count() // SHARD_PASSAGES)).alias("shard")
-    parts = stored(texts.groupBy(shard).agg((1 + F.floor(F.count(F.lit(1)) / SHARD_ROWS)).cast("int").alias("parts")), "shards")
+    parts = stored(texts.groupBy(shard).agg((1 + F.floor(F.count(F.lit(1)) / SHARD_ROWS)).cast("int").alias("parts")), "shards", release=True)
     nothing = F.lit(None).cast("long")
     placed = texts.select("*", shard).join(parts, "shard")
     searched = placed.where("later OR parts = 1").select(
