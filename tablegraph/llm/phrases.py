@@ -31,6 +31,11 @@ CROWDED = 1_000
 FIRST_LETTER = 0xE000
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, as each word takes some 100 bytes while its batch is worked on."""
+    return (b.slice(at, rows) for b in batches for at in range(0, len(b), rows))
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts end to end, and where each text's words begin and end."""
     parts = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
@@ -78,7 +83,7 @@ def _find_anchors(docs: DataFrame, window: int) -> DataFrame:
     """(anchor, doc, code, start, count): the runs of windows in every document."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in slices(batches):
             words, bounds = split_words(b.column(2))
             text, start, count, anchor = _anchors(words, bounds, window)
             yield pa.RecordBatch.from_arrays(
@@ -92,7 +97,7 @@ def _cut_passages(docs: DataFrame, window: int) -> DataFrame:
     """(anchor, later, doc, code, start, passage): the text of the runs listed in ``runs``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in slices(batches):
             words, bounds = split_words(b.column(2))
             runs = b.column(3)
             row = np.repeat(np.arange(len(b)), pc.list_value_length(runs).to_numpy())
@@ -254,7 +259,7 @@ def remove_repeated_phrases(docs: DataFrame, window: int = 13, id_col: str = "do
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in slices(batches):
             words, bounds = split_words(b.column(1))
             hit = b.column(2)
             row = np.repeat(np.arange(len(b)), pc.fill_null(pc.list_value_length(hit), 0).to_numpy())
