@@ -30,10 +30,10 @@ NOT_DIGIT = re.compile(r"[^0-9]+")
 
 #: High-recall candidates of each kind for the trees to judge.
 GENERATORS = (
-    ("email", re.compile(r"(?<![\w.+-])[\w.+-]{1,64}+ ?(?:\(at\)|\[at\]| at ) ?[\w-]{1,63}+ ?(?:\(dot\)|\[dot\]| dot |\.) ?"
+    ("email", re.compile(r"(?<![\w.+-])(?:[\w+-]{1,64}+(?: dot | ?\[dot\] ?| ?\(dot\) ?)){0,3}[\w.+-]{1,64}+ ?(?:\(at\)|\[at\]| at ) ?[\w-]{1,63}+ ?(?:\(dot\)|\[dot\]| dot |\.) ?"
                          r"(?:[\w-]{1,63}+(?: ?(?:\(dot\)|\[dot\]) ?| dot | \. |\.))*[a-z]{2,12}\b")),
     ("phone", re.compile(r"(?<![\w+.-])\(?[0-9]{2,5}\)?[ .-]{1,2}[0-9]{2,4}(?:[ .-][0-9]{2,4}){1,3}(?![\w-])")),
-    ("secret", re.compile(r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{16,}+")),
+    ("secret", re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+=*+")),
     ("iban", re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")),
     ("id_number", re.compile(r"(?<![\w.-])[0-9]{3}[- ][0-9]{2}[- ][0-9]{4}(?![\w-])")),
 )
@@ -44,6 +44,10 @@ CUES = {
     "id_number": ("ssn", "social", "security", "insurance", "passport"),
 }
 NEUTRAL = ("version", "page", "see", "figure", "the", "and", "of", "commit", "file", "order", "in", "serial", "score", "at")
+#: Words inside a value: paths and identifiers have long ones, random keys have not.
+WORD_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+DATE = re.compile(r"(?:19|20)[0-9]{2}[ ./-](?:0[1-9]|1[0-2])[ ./-]|(?:[0-3][0-9][ ./-]){2}(?:19|20)[0-9]{2}")
+UUID = re.compile(r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 CONTEXT = 24
 STRETCH = 48
 
@@ -93,6 +97,8 @@ def features(kind: str, text: str, start: int, end: int) -> list[float]:
         float(any(c in before for c in CUES[kind])), float(any(c in before.split()[-2:] for c in NEUTRAL)),
         float(before[-1:] in "\"'=:"), float("dot" in value or "[at]" in value or "(at)" in value),
         float(set(value.lower()) <= set("0123456789abcdef")), digits,
+        letters / max(sum(1 for _ in WORD_PART.finditer(value)), 1), sum(c in "/_-" for c in value) / len(value),
+        float(DATE.match(value) is not None), float(UUID.fullmatch(value) is not None),
     ]
 
 
@@ -101,18 +107,28 @@ def made_up_examples(rng: random.Random, n: int) -> Iterator[tuple[str, str, int
     digits = lambda k: "".join(rng.choices("0123456789", k=k))
     word = lambda: "".join(rng.choices("abcdefghilmnoprstu", k=rng.randint(3, 9)))
     mixed = lambda k: "".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789", k=k))
+    hexes = lambda k: "".join(rng.choices("0123456789abcdef", k=k))
+    day = lambda: f"{rng.randint(1, 28):02}"
+    month = lambda: f"{rng.randint(1, 12):02}"
+    year = lambda: str(rng.randint(1950, 2049))
     real = {
-        "email": lambda: f"{word()}.{word()}{rng.choice([' at ', ' [at] ', '(at)'])}{word()}{rng.choice([' dot ', '[dot]'])}com",
+        "email": lambda: f"{word()}{rng.choice(['.', '.', ' dot ', '[dot]'])}{word()}{rng.choice([' at ', ' [at] ', '(at)'])}{word()}{rng.choice([' dot ', '[dot]'])}com",
         "phone": lambda: rng.choice([f"({digits(3)}) {digits(3)}-{digits(4)}", f"{digits(3)}-{digits(3)}-{digits(4)}", f"0{digits(3)} {digits(3)} {digits(4)}"]),
-        "secret": lambda: rng.choice([mixed(rng.randint(20, 48)), "".join(rng.choices("0123456789abcdef", k=40))]),
+        "secret": lambda: rng.choice([mixed(rng.randint(20, 48)), hexes(40)]),
         "iban": lambda: f"DE{digits(2)} {digits(4)} {digits(4)} {digits(4)} {digits(4)} {digits(2)}",
         "id_number": lambda: f"{digits(3)}-{digits(2)}-{digits(4)}",
     }
     fake = {
         "email": lambda: f"{word()} at {word()}.{word()[:4]}",
-        "phone": lambda: rng.choice([f"{digits(4)}-{digits(2)}-{digits(2)}", f"{digits(2)}.{digits(2)}.{digits(4)}", f"{digits(3)} {digits(3)} {digits(3)}"]),
+        "phone": lambda: rng.choice([f"{year()}-{month()}-{day()}", f"{day()}.{month()}.{year()}", f"{digits(3)} {digits(3)} {digits(3)}",
+                                     f"{year()}-{month()}-{day()} {digits(2)}", f"{year()}.{month()}.{day()} {digits(4)}"]),
         "secret": lambda: rng.choice(["".join(word() for _ in range(4)), "-".join(word() for _ in range(4)), "=" * rng.randint(16, 60),
-                                      "".join(word() for _ in range(3)).upper(), digits(16), "/".join(word() for _ in range(5))]),
+                                      "".join(word() for _ in range(3)).upper(), digits(16), "/".join(word() for _ in range(5)),
+                                      "/" + "/".join(rng.choice([word(), word() + digits(1), f"{word()}-{word()}"]) for _ in range(rng.randint(3, 7))),
+                                      "_".join(rng.choice([word(), word(), digits(2)]) for _ in range(rng.randint(4, 7))),
+                                      "".join(word().capitalize() for _ in range(rng.randint(3, 6))),
+                                      f"978-{digits(1)}-{digits(2)}-{digits(6)}-{digits(1)}", f"{year()}-{month()}-{day()}-{digits(6)}",
+                                      "-".join(map(hexes, (8, 4, 4, 4, 12))), hexes(rng.choice([32, 40, 64]))]),
         "iban": lambda: f"AB{digits(2)} {word()[:4].upper():X<4} {word()[:4].upper():X<4}",
         "id_number": lambda: f"{digits(3)} {digits(2)} {digits(4)}",
     }

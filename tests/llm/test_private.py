@@ -60,6 +60,36 @@ def test_spans_in_documents(spark, odd_docs):
     assert private.redact(text, [tuple(s) for s in row.private]) == "É 😀 write to [email], token = \"[secret]\" now"
 
 
+# Written by hand and made up, apart from the examples that the trees learn from.
+PRIVATE = [
+    "Reach me: «jane dot doe at example dot org» any time", "My mail is «tom.baker [at] uni-example [dot] edu»", "write to «info (at) shop-example.com»",
+    "please contact «li.wei(at)example(dot)net»", "Call (office): «(415) 555-0132» after noon", "phone «415-555-0199»", "tel: «0171 555 0123»",
+    "fax «212.555.0147», attention Ms Roe", "mobile «(020) 7946-0958»", 'api_key = "«sk9Qw3Zr7Tb1Xm5Nc8Vd2Lf6Hg4Jp0»"',
+    "password: «f7Kq29LmzX04hTrPw8sVb3»", "Authorization: bearer «Zx81hQpL0vN3mTs7Yb5Rk2Wd9Gc4»", "secret=«9c1185a5c5e9fc54612808977ee8f548b2258d31»",
+    "IBAN «DE89 3704 0044 0532 0130 00» please", "bank account «GB29 NWBK 6016 1331 9268 19»", "ssn «078-05-1120»", "social security no. «219-09-9999»",
+]
+HARMLESS = [
+    "installed in /usr/local/lib/python3/site-packages/numpy today", "ISBN 978-3-16-148410-0, second edition", "on 2024-01-15 10 people came",
+    "fixed in commit 9c1185a5c5e9fc54612808977ee8f548b2258d31", "request 550e8400-e29b-41d4-a716-446655440000 failed", "born 12.03.1985 in Rome",
+    "see AbstractSingletonProxyFactoryBean for more", "set max_number_of_open_connections to 5", "docs/guides/getting-started/install",
+    "from 2019-2020 to 2021-2022", "the file /var/log/nginx/access_log_2023", "we met at noon. then we left", "at 10 000 000 per year",
+    "sha256 e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855", "import com/example/project/util/StringHelper",
+    "a well-known-state-of-the-art-method", "_______________________________", "released 2024.03.01 1200 copies", "he looked at the house. it was old",
+]
+
+
+def test_hand_written_values_are_found_and_look_alikes_left_alone():
+    model = private.fit_private_data()
+
+    def redacted(text):
+        return re.sub(r"\[\w+\]", "#", private.redact(text, model.spans(text)))
+
+    missed = [t for t in PRIVATE if redacted(re.sub("[«»]", "", t)) != re.sub("«.*»", "#", t)]
+    wrong = [t for t in HARMLESS if model.spans(t)]
+    assert len(missed) <= 0.1 * len(PRIVATE), missed
+    assert len(wrong) <= 0.1 * len(HARMLESS), wrong
+
+
 @pytest.mark.parametrize("length", [200, 600, 1600, 5000])
 def test_long_keys_are_found_whole(length):
     model, rng = private.fit_private_data(), random.Random(length)
@@ -75,6 +105,6 @@ def test_addresses_with_several_domain_labels_are_found_whole():
         assert private.redact(text, model.spans(text)) == "contact: [email]. please write soon"
 
 
-@pytest.mark.parametrize("text", ["a at b" + " dot 1" * 30_000, "a at b.1" * 30_000, "9" * 200_000, "a" * 200_000, "1." * 100_000, "+" * 100_000, "a@" * 100_000, "A1 " * 70_000])
+@pytest.mark.parametrize("text", ["a at b" + " dot 1" * 30_000, "a at b.1" * 30_000, "9" * 200_000, "a" * 200_000, "1." * 100_000, "+" * 100_000, "a@" * 100_000, "A1 " * 70_000, "a dot " * 40_000, "a[dot]" * 40_000])
 def test_long_runs_take_linear_time(text):
     private.fit_private_data(500).spans(text)
