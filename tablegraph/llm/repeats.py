@@ -12,7 +12,8 @@ further, into their single strings.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 from tempfile import TemporaryFile
 
 import numpy as np
@@ -28,6 +29,8 @@ from tablegraph.llm.suffixes import repeated_starts
 PIECE = 32
 #: Places of one anchor that a shard takes: some 20 MB of text, sorted in seconds.
 CROWD = 50_000
+#: Text that a task searches at once, and at most one anchor's more; sorting takes several tens of bytes for each.
+SHARD_BYTES = 8 << 20
 BLOCK = 8
 BODY_ROWS = 5000
 
@@ -92,6 +95,25 @@ def _runs(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     return list(zip(starts[np.append(0, gap + 1)].tolist(), (starts[np.append(gap, len(starts) - 1)] + length).tolist()))
 
 
+def shards(rows: Iterable[tuple[int, bytes, bytes]], size: int = SHARD_BYTES) -> Iterator[Iterator[tuple[bytes, bytes]]]:
+    """(name, body) of ``rows`` (anchor, name, body), which come in order of anchor, in shards.
+
+    A shard ends with the anchor that fills its ``size`` bytes, so no anchor is
+    parted. Each shard must be read before the next.
+    """
+    number, held, last = 0, 0, None
+
+    def shard(row: tuple[int, bytes, bytes]) -> int:
+        nonlocal number, held, last
+        if held >= size and row[0] != last:
+            number, held = number + 1, 0
+        held, last = held + len(row[2]), row[0]
+        return number
+
+    for _, some in groupby(rows, shard):
+        yield ((name, body) for _, name, body in some)
+
+
 def search_shard(bodies: Iterator[tuple[bytes, bytes]], length: int) -> Iterator[tuple[bytes, int, int]]:
     """(name, start, end): what repeats within and between the named bodies.
 
@@ -169,8 +191,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, crowd: int = CROWD, id_co
                       "repeat-segments")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bodies = ((n, t) for b in batches for n, t in zip(b["name"], b["body"]))
-        yield pd.DataFrame(list(search_shard(bodies, length)), columns=["name", "a", "b"])
+        rows = (row for b in batches for row in zip(b["anchor"], b["name"], b["body"]))
+        for bodies in shards(rows):
+            yield pd.DataFrame(list(search_shard(bodies, length)), columns=["name", "a", "b"])
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -178,8 +201,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, crowd: int = CROWD, id_co
                    for name, n, body in zip(b["name"], b["n"], b["body"]) for a in range(len(body) - length + 1)]
             yield pd.DataFrame(out, columns=["name", "n", "a", "string"])
 
-    sorted_ = segments.where("anchor IS NOT NULL").select("anchor", "name", "body").repartition("anchor").select(
-        "name", "body").mapInPandas(search, "name binary, a int, b int")
+    sorted_ = segments.where("anchor IS NOT NULL").select("anchor", "name", "body").repartition(
+        "anchor").sortWithinPartitions("anchor").mapInPandas(search, "name binary, a int, b int")
     blocks = stored(segments.where("anchor IS NULL").groupBy("name").agg(
         F.count(F.lit(1)).alias("n"), F.any_value("body").alias("body")), "repeat-blocks")
     singles = stored(blocks.mapInPandas(strings, "name binary, n long, a int, string binary"), "repeat-strings")

@@ -59,3 +59,14 @@ def test_removal_equals_a_plain_search(spark, odd_docs, crowd):
     got = repeats.remove_repeats(docs, crowd=crowd).collect()
     assert sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got) == expected
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_a_shard_is_small_and_holds_whole_anchors():
+    """However much text a task gets, it searches about ``size`` bytes at once."""
+    rows = [(k // 7, b"%d" % k, b"x" * 300) for k in range(2000)]
+    got = [list(bodies) for bodies in repeats.shards(iter(rows), 5000)]
+    assert [x for bodies in got for x in bodies] == [(name, body) for _, name, body in rows]
+    assert max(sum(len(body) for _, body in bodies) for bodies in got) <= 5000 + 7 * 300
+    anchors = [{int(name) // 7 for name, _ in bodies} for bodies in got]
+    assert sum(map(len, anchors)) == len(set().union(*anchors))
+    assert list(repeats.shards(iter([]))) == []
