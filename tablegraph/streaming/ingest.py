@@ -27,6 +27,7 @@ from tablegraph.operators.dedup import first_per_key, last_per_key
 from tablegraph.operators.endpoints import dangling_edges, require_endpoints
 from tablegraph.plans import feeds
 from tablegraph.plans.commerce import EDGE_COLUMNS, TRANSACTION
+from tablegraph.session import stored
 
 ORDER_FIELDS = ["_ord.received_at", "_ord.file_name", "_ord.line_no"]
 
@@ -110,7 +111,8 @@ def vertex_feed_stream(spark: SparkSession, landing: str, schema: T.StructType,
 
     Invalid files are refused whole and their violations logged. The vertex
     table is the initial rows plus, per key, the accepted line last in line
-    order, so receiving a file twice changes nothing.
+    order, so receiving a file twice changes nothing. It is stored once, for
+    readers such as a stream that looks at it in every batch.
     """
     log = ChangeLog(spark, root)
     start = initial.withColumn("_ord", F.lit(None).cast(_ORD_TYPE))
@@ -125,7 +127,7 @@ def vertex_feed_stream(spark: SparkSession, landing: str, schema: T.StructType,
 
     run(landed_files(spark, landing, schema, max_files), _once(log, step), f"{root}/_checkpoint")
     current = last_per_key(start.unionByName(log.read("changes", empty)), [key], ORDER_FIELDS)
-    return current.drop("_ord")
+    return stored(current.drop("_ord"), "stream-vertices")
 
 
 # ------------------------------------------------------------ purchase feed
@@ -168,13 +170,15 @@ def purchase_feed_stream(spark: SparkSession, landing: str, schema: T.StructType
         accepted = feeds.accepted_lines(fresh, feeds.PURCHASE_FEED).withColumn("_ord", _order())
         winners = last_per_key(accepted, TRANSACTION.key, ["received_at", "file_name", "line_no"])
         firsts = accepted.groupBy(*TRANSACTION.key).agg(F.min("received_at").alias("first_seen"))
-        changes = feeds.typed_edges(winners, ("_ord",)).join(firsts, TRANSACTION.key).select(*empty_edges.columns)
+        changes = stored(feeds.typed_edges(winners, ("_ord",)).join(firsts, TRANSACTION.key).select(*empty_edges.columns),
+                         "stream-changes")
         waiting = log.read("held", empty_edges).join(log.read("resolved", empty_edges),
                                                      [*TRANSACTION.key, "_ord"], "left_anti")
-        resolved = present(waiting).select(*empty_edges.columns)
+        resolved = stored(present(waiting).select(*empty_edges.columns), "stream-resolved")
+        complete = stored(present(changes).select(*empty_edges.columns), "stream-complete")
         return {
-            "edges": present(changes).select(*empty_edges.columns).unionByName(resolved),
-            "held": changes.join(present(changes).select(*TRANSACTION.key), TRANSACTION.key, "left_anti"),
+            "edges": complete.unionByName(resolved),
+            "held": changes.join(complete.select(*TRANSACTION.key), TRANSACTION.key, "left_anti"),
             "resolved": resolved,
             "fingerprints": mine.select(*empty_prints.columns),
         }
