@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from tablegraph.functions.sized import sized_edge_documents, sized_vertex_documents
-from tablegraph.sinks.delivery import Delivery
+from tablegraph.sinks.delivery import ARROW_ROWS, AT_ONCE, Delivery
 from tablegraph.sinks.endpoint import DeliveryError
 
 
@@ -75,3 +76,15 @@ def test_a_receiver_that_cannot_be_reached_is_an_error(spark, tmp_path):
     docs = spark.createDataFrame([(1, "vertex", "v")], "phase int, kind string, json string")
     with pytest.raises(DeliveryError, match="no reply"):
         Delivery.create(docs, str(tmp_path / "delivery")).run("http://endpoint.invalid", send=send)
+
+
+def test_a_task_holds_few_documents_at_once(spark, tmp_path):
+    docs = spark.range(500).selectExpr("1 AS phase", "'vertex' AS kind", "repeat(string(id), 2000) AS json")
+    delivery, usual = Delivery.create(docs, str(tmp_path / "delivery")), spark.conf.get(ARROW_ROWS)
+    held = []
+    for path in (tmp_path / "delivery" / "documents").glob("*.parquet"):
+        stored = pq.ParquetFile(path).metadata
+        held += [stored.row_group(k).num_rows for k in range(stored.num_row_groups)]
+    assert sum(held) == 500 and max(held) <= AT_ONCE
+    delivery.run("http://endpoint.invalid", send=lambda *request: (200, "{}"))
+    assert delivery.acknowledged().count() == 500 and spark.conf.get(ARROW_ROWS) == usual
