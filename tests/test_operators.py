@@ -15,6 +15,7 @@ from tablegraph.functions import csvtext as X
 from tablegraph.functions.payloads import edge_documents, vertex_documents, wrap
 from tablegraph.operators import algorithms as A
 from tablegraph.operators import graph as G
+from tablegraph.operators import pairs
 from tablegraph.operators.dedup import last_per_key, latest_edge_per_identity
 from tablegraph.operators.endpoints import dangling_edges, missing_endpoint_ids, require_endpoints
 from tablegraph.operators.merge import multiset_diff_counts, upsert, upsert_outcomes
@@ -264,3 +265,12 @@ def test_edges_are_delivered_after_all_vertices(spark, tmp_path):
 
     sent = push_graph(docs, "http://endpoint.invalid", f"{folder}/results", send=send)
     assert sorted(r.kind for r in sent.collect()) == ["edge"] * 4 + ["vertex"] * 4
+
+
+def test_pairs_of_few_links_are_dealt_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "PAIRS_PER_TASK", 1000)
+    links = spark.range(600).select((F.col("id") % 60).cast("string").alias("item"),
+                                    F.expr("id div 60").cast("string").alias("basket"))
+    shared = pairs.shared_baskets(links, "item", "basket")
+    assert shared.select(F.count(F.lit(1)), F.min("shared"), F.max("shared")).first()[:] == (60 * 59 // 2, 10, 10)
+    assert shared.select(F.spark_partition_id()).distinct().count() > 15
