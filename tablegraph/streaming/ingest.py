@@ -1,7 +1,8 @@
 """Landed files as Structured Streaming sources, kept as change logs.
 
 Each landed file is one Parquet file in a landing folder; the file source
-picks files up in order of arrival, ``max_files`` at a time. Every
+picks files up in order of arrival, ``max_files`` at a time, or more where a
+long backlog waits. Every
 micro-batch runs through ``foreachBatch`` and appends what it changed to
 change-log tables under ``<root>/<name>/batch=<id>``, then adds one small
 file that marks the batch complete. A restarted stream replays the batch its
@@ -15,6 +16,7 @@ grouped into batches.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,6 +31,9 @@ from tablegraph.plans import feeds
 from tablegraph.plans.commerce import EDGE_COLUMNS, TRANSACTION
 from tablegraph.session import stored
 
+#: A batch looks at what earlier ones logged, so their number must not grow with that of the files.
+MOST_BATCHES = 16
+
 ORDER_FIELDS = ["_ord.received_at", "_ord.file_name", "_ord.line_no"]
 
 
@@ -75,9 +80,13 @@ class ChangeLog:
 
 
 def landed_files(spark: SparkSession, landing: str, schema: T.StructType, max_files: int) -> DataFrame:
-    """A stream of landed files, each one Parquet file under ``landing``."""
+    """A stream of landed files, each one Parquet file under ``landing``.
+
+    A batch takes ``max_files``, or more where all files would need over ``MOST_BATCHES`` batches.
+    """
+    files = len(spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(landing).inputFiles())
     return (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-            .option("maxFilesPerTrigger", max_files).parquet(landing))
+            .option("maxFilesPerTrigger", max(max_files, math.ceil(files / MOST_BATCHES))).parquet(landing))
 
 
 def run(stream: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str) -> None:

@@ -85,3 +85,15 @@ def test_vertex_stream_restart_resend_and_refusal(spark, tmp_path):
     batch = feeds.apply_user_feed(users, spark.read.schema(FEED).option("recursiveFileLookup", "true")
                                   .parquet(landing))
     assert sorted(tuple(r) for r in batch.collect()) == final
+
+
+def test_a_long_backlog_is_taken_in_a_bounded_number_of_batches(spark, tmp_path, monkeypatch):
+    # Made-up feed lines: one user renamed by each of five files.
+    monkeypatch.setattr(ingest, "MOST_BATCHES", 2)
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "state")
+    for k in range(5):
+        land(spark, landing, k, [(f"{k}.csv", 1, T0 + dt.timedelta(days=k), "u1", f"name{k}", "", "")])
+    final = ingest.vertex_feed_stream(spark, landing, spark.createDataFrame([], FEED).schema, feeds.USER_FEED,
+                                      spark.createDataFrame([], USERS), feeds.typed_users, "user_id", root, max_files=1)
+    assert [tuple(r) for r in final.collect()] == [("u1", "name4", None, None)]
+    assert spark.read.json(f"{root}/commits").count() == 2
