@@ -43,23 +43,28 @@ def _order():
 
 
 class ChangeLog:
-    """Append-only tables of per-batch changes under ``root``."""
+    """Append-only tables of per-batch changes under ``root``, written by one stream at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._last: int | None = None
 
     def committed(self) -> int | None:
         """The last batch whose changes were all written, if there is one."""
-        try:
-            return self.spark.read.schema("batch_id long").json(f"{self.root}/commits").agg(F.max("batch_id")).first()[0]
-        except AnalysisException:
-            return None
+        if self._last is None:
+            try:
+                marks = self.spark.read.schema("batch_id long").json(f"{self.root}/commits")
+                self._last = marks.agg(F.max("batch_id")).first()[0]
+            except AnalysisException:
+                return None
+        return self._last
 
     def commit(self, batch_id: int) -> None:
         """Mark a batch complete by one more file; earlier marks are never touched."""
         self.spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("append").json(
             f"{self.root}/commits")
+        self._last = batch_id
 
     def read(self, name: str, empty: DataFrame, keep_batch: bool = False) -> DataFrame:
         """All committed changes of ``name``; ``empty`` gives the schema when there are none."""
@@ -67,7 +72,8 @@ class ChangeLog:
         if last is None:
             return empty.withColumn("batch", F.lit(None).cast("long")) if keep_batch else empty
         try:
-            log = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}")
+            log = self.spark.read.schema(T.StructType(empty.schema.fields + [T.StructField("batch", T.LongType())])).parquet(
+                f"{self.root}/{name}")
         except AnalysisException:
             return empty
         log = log.where(F.col("batch") <= last).select(*empty.columns, *(["batch"] if keep_batch else []))
