@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablegraph.functions.coerce import cents, fold_text
 from tablegraph.operators import graph as G
 from tablegraph.operators.pairs import shared_baskets, top_jaccard
-from tablegraph.plans.commerce import Sources, edge_table, loaded_edges, loaded_edges_with_category
+from tablegraph.plans.commerce import Sources, edge_table, loaded_edges, loaded_edges_with_category, loaded_pairs
 from tablegraph.plans.graph_jobs import EDGES_SQL, transaction_triplets
 from tablegraph.session import read_table, use_utc
 
@@ -46,13 +46,20 @@ GROUP BY p.category
 def user_spend_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per user in users: edges, distinct products, cents, first and last purchase."""
     src = Sources.read(spark, base)
-    per_user = loaded_edges(src).groupBy("user_id").agg(
+    per_pair = loaded_pairs(
+        src,
         F.count(F.lit(1)).alias("n_edges"),
-        F.countDistinct("product_id").alias("n_products"),
         F.sum(cents("amount")).alias("amount_cents"),
         F.min("txn_timestamp").alias("first_ts"),
         F.max("txn_timestamp").alias("last_ts"),
     )
+    per_user = per_pair.groupBy("user_id").agg(
+        F.sum("n_edges").alias("n_edges"),
+        F.count(F.lit(1)).alias("n_products"),
+        F.sum("amount_cents").alias("amount_cents"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    )
     return src.users.select("user_id").join(per_user, "user_id", "left").select(
         "user_id",
         F.coalesce("n_edges", F.lit(0)).cast("long").alias("n_edges"),

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,6 +47,8 @@ COMMERCE = GraphSchema("commerce", (USER, PRODUCT), (TRANSACTION,))
 
 EDGE_COLUMNS = TRANSACTION.columns  # user_id, product_id, txn_id, amount, txn_timestamp
 
+PURCHASES_PER_TASK = 500_000
+
 
 @dataclass
 class Sources:
@@ -83,6 +85,17 @@ def loaded_edges(src: Sources) -> DataFrame:
     return edges.select(*EDGE_COLUMNS)
 
 
+def loaded_pairs(src: Sources, *figures: Column) -> DataFrame:
+    """``figures`` of the loaded edges of each (user_id, product_id) pair.
+
+    Purchases are dealt by pair over as many tasks as their number asks for, so a
+    task's memory stays the same however many there are. What follows handles pairs.
+    """
+    pair = ["user_id", "product_id"]
+    dealt = src.purchases.repartition(1 + src.purchases.count() // PURCHASES_PER_TASK, *pair)
+    return require_endpoints(edge_table(dealt).groupBy(*pair).agg(*figures), src.users, src.products, *pair)
+
+
 def loaded_edges_with_category(src: Sources) -> DataFrame:
     """Loaded edges with their product's raw category.
 

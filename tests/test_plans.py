@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from tablegraph.plans import analytics, csv_jobs, feeds, graph_jobs
+from tablegraph.plans import analytics, commerce, csv_jobs, feeds, graph_jobs
 
 CORE = [
     graph_jobs.require_endpoints,
@@ -55,3 +55,11 @@ def test_csv_rebuild_shuffles_once(spark, sf_tiny):
     text = plan_text(csv_jobs.csv_scan_by_name(spark, sf_tiny))
     assert text.count("Exchange (") == 1
     assert "StringStartsWith(file_name,export/users/)" in text
+
+
+@pytest.mark.parametrize("job", [analytics.user_spend_summary])
+def test_tasks_follow_the_number_of_purchases(spark, sf_tiny, monkeypatch, job):
+    monkeypatch.setattr(commerce, "PURCHASES_PER_TASK", 100)
+    purchases = spark.read.parquet(f"{sf_tiny}/purchases.parquet").count()
+    text = plan_text(job(spark, sf_tiny))
+    assert any(f", {1 + purchases // 100}), REPARTITION_BY_NUM" in line for line in text.splitlines())
