@@ -81,9 +81,8 @@ GROUP BY u.user_id
 
 def top_products_by_buyers(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
     """The ``n`` products with most distinct buyers; ties: more edges, then smaller id."""
-    per_product = loaded_edges(Sources.read(spark, base)).groupBy("product_id").agg(
-        F.countDistinct("user_id").alias("n_buyers"), F.count(F.lit(1)).alias("n_edges")
-    )
+    per_pair = loaded_pairs(Sources.read(spark, base), F.count(F.lit(1)).alias("k"))
+    per_product = per_pair.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_buyers"), F.sum("k").alias("n_edges"))
     order = [F.col("n_buyers").desc(), F.col("n_edges").desc(), F.col("product_id").asc()]
     top = per_product.orderBy(*order).limit(n)
     return _ranked(top, order).select("rank", "product_id", "n_buyers", "n_edges")
