@@ -57,7 +57,7 @@ def test_csv_rebuild_shuffles_once(spark, sf_tiny):
     assert "StringStartsWith(file_name,export/users/)" in text
 
 
-@pytest.mark.parametrize("job", [analytics.user_spend_summary, analytics.top_products_by_buyers])
+@pytest.mark.parametrize("job", [analytics.user_spend_summary, analytics.top_products_by_buyers, analytics.repeat_buyers_per_product])
 def test_tasks_follow_the_number_of_purchases(spark, sf_tiny, monkeypatch, job):
     monkeypatch.setattr(commerce, "PURCHASES_PER_TASK", 100)
     purchases = spark.read.parquet(f"{sf_tiny}/purchases.parquet").count()
